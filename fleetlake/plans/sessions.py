@@ -107,7 +107,7 @@ def sessions_delta_convergent(events: DataFrame, stored: DataFrame, mark,
 def upsert_by_key(stored: DataFrame, delta: DataFrame, key: str = "_unique_key") -> DataFrame:
     """Stored rows whose key is not in the delta, plus every delta row."""
     keys = delta.select(key).distinct()
-    return stored.join(keys, key, "left_anti").unionByName(delta)
+    return stored.join(keys, key, "left_anti").select(*stored.columns).unionByName(delta)
 
 
 def repeated_keys(delta: DataFrame, key: str = "_unique_key") -> DataFrame:
