@@ -43,7 +43,7 @@ def file_date(file_name: Column | str) -> Column:
 def is_full_date_text(c: Column | str) -> Column:
     """True when text is a complete, valid ``YYYY-MM-DD`` date."""
     c = _col(c)
-    return c.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(c, F.lit("yyyy-MM-dd")).isNotNull()
+    return c.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
 
 
 def previous_day(as_of: dt.date | dt.datetime | None = None) -> str:

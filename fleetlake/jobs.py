@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.plans import dimensions, facts, quality, reports, sessions as sess, staging
+from fleetlake.plans import (dimensions, facts, ingest, quality, reports, sessions as sess, staging,
+                            validation)
 from fleetlake.plans.warehouse import (ALL_TABLES, DIM_OPERATING_PERIOD, DIM_VEHICLE, FACT_DEREGISTRATION,
                                        FACT_REGISTRATION, FACT_VEHICLE_LOCATION, INCREMENTAL_TABLES, PARSED,
                                        SESSIONS, Warehouse, compare_multisets, table_name)
@@ -312,3 +313,21 @@ def warehouse_daily_replay(spark: SparkSession, tables_dir: str, as_of: str = DE
     for i, day in enumerate(_file_dates(whole)):
         wh.refresh(whole.where(F.col("date") <= F.to_date(F.lit(day))), as_of, full_refresh=i == 0)
     return wh.row_counts()
+
+
+# -- raw-data checks and the load schedule ---------------------------------
+
+def validate_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw event lines that would fail parsing or the staging not-null checks, with the rule."""
+    return validation.validate_raw_events(read_source(spark, tables_dir, "vehicle_events"),
+                                          ["file_name", "line_no"])
+
+
+def payload_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.payload_field_inventory(read_source(spark, tables_dir, "vehicle_events"))
+
+
+def missed_by_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files the load schedule never brought into the lake."""
+    return ingest.missed_by_schedule(read_source(spark, tables_dir, "landing_files"),
+                                     read_source(spark, tables_dir, "load_runs"))
