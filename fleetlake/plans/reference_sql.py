@@ -117,3 +117,107 @@ DIM_OPERATING_PERIOD = _with(_parsed(), PERIODS_CTE) + "SELECT * FROM periods"
 FACT_REGISTRATION = _with(*_ALL) + "SELECT * FROM fact_registration"
 FACT_DEREGISTRATION = _with(*_ALL) + "SELECT * FROM fact_deregistration"
 FACT_VEHICLE_LOCATION = _with(*_ALL) + "SELECT * FROM fact_vehicle_location"
+
+
+def _secs(a: str, b: str) -> str:
+    """``b - a`` in seconds with the microsecond fraction."""
+    return f"(epoch_us({b}) - epoch_us({a})) / 1000000.0"
+
+
+_BASE = (_parsed(), SESSIONS_CTE, PERIODS_CTE, PINGS_CTE)
+
+VEHICLE_DAILY_ACTIVITY = _with(*_BASE) + """SELECT data_id, CAST(data_location_at AS DATE) AS day,
+       count(*) AS pings, min(data_location_at) AS first_ping_at, max(data_location_at) AS last_ping_at,
+       count(*) FILTER (WHERE data_location_lat IS NOT NULL AND data_location_lng IS NOT NULL) AS located_pings
+FROM pings WHERE data_id IS NOT NULL AND data_location_at IS NOT NULL
+GROUP BY 1, 2"""
+
+SESSION_DURATIONS = _with(*_BASE) + f"""SELECT s.data_id, s.register_event_at, s.deregister_event_at,
+       {_secs('s.register_event_at', 's.deregister_event_at')} AS duration_seconds,
+       (SELECT count(*) FROM pings p WHERE p.data_id = s.data_id
+          AND p.data_location_at BETWEEN s.register_event_at AND s.deregister_event_at) AS pings
+FROM sessions s WHERE s.register_event_at IS NOT NULL AND s.deregister_event_at IS NOT NULL"""
+
+PING_LAG_STATS = _with(*_BASE) + f"""SELECT CAST(event_at AS DATE) AS day, count(*) AS pings,
+       avg(lag) AS mean_lag, min(lag) AS min_lag, max(lag) AS max_lag,
+       count(*) FILTER (WHERE lag < 0) AS negative_lags, count(*) FILTER (WHERE lag > 3600) AS over_hour
+FROM (SELECT event_at, {_secs('data_location_at', 'event_at')} AS lag FROM pings
+      WHERE event_at IS NOT NULL AND data_location_at IS NOT NULL) l
+GROUP BY 1"""
+
+TOP_VEHICLES_BY_PINGS = _with(*_BASE) + """SELECT CAST(row_number() OVER (ORDER BY pings DESC, data_id) AS INTEGER) AS rank,
+       data_id, pings
+FROM (SELECT data_id, count(*) AS pings FROM pings WHERE data_id IS NOT NULL GROUP BY 1) c
+ORDER BY pings DESC, data_id LIMIT 10"""
+
+DAILY_REGISTRATIONS_BY_ORGANIZATION = _with(*_BASE) + """SELECT CAST(register_event_at AS DATE) AS day, organization_id,
+       count(*) AS sessions, count(DISTINCT data_id) AS vehicles, count(deregister_event_at) AS closed
+FROM sessions WHERE register_event_at IS NOT NULL GROUP BY 1, 2"""
+
+UNPAIRED_DEREGISTERS = _with(*_BASE) + """SELECT d.data_id, d.event_at, d.organization_id
+FROM parsed d WHERE lower(d.event) = 'deregister'
+  AND NOT EXISTS (SELECT 1 FROM sessions s WHERE s.data_id = d.data_id AND s.deregister_event_at = d.event_at)"""
+
+OPEN_SESSIONS = _with(*_BASE) + f"""SELECT data_id, register_event_at, organization_id,
+       (epoch_us({AS_OF}) - epoch_us(register_event_at)) / 3600000000.0 AS open_hours
+FROM sessions WHERE deregister_event_at IS NULL"""
+
+ORGANIZATION_SWITCHES = _with(*_BASE) + """SELECT data_id, count(DISTINCT organization_id) AS organizations, count(*) AS sessions
+FROM sessions WHERE data_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT organization_id) > 1"""
+
+ORPHAN_PINGS = _with(*_BASE) + f"""SELECT data_id, count(*) AS pings, count(*) FILTER (WHERE orphan) AS orphan_pings
+FROM (SELECT p.data_id, NOT EXISTS (SELECT 1 FROM sessions s WHERE s.data_id = p.data_id
+        AND p.data_location_at BETWEEN s.register_event_at AND COALESCE(s.deregister_event_at, {AS_OF})) AS orphan
+      FROM pings p WHERE p.data_id IS NOT NULL AND p.data_location_at IS NOT NULL) o
+GROUP BY 1 HAVING count(*) FILTER (WHERE orphan) > 0"""
+
+VEHICLE_LAST_LOCATION = _with(*_BASE) + f"""SELECT data_id, max(data_location_at) AS location_at,
+       arg_max(data_location_lat, (data_location_at, data_location_lat, data_location_lng)) AS lat,
+       arg_max(data_location_lng, (data_location_at, data_location_lat, data_location_lng)) AS lng
+FROM pings WHERE data_id IS NOT NULL AND data_location_at IS NOT NULL AND data_location_lat IS NOT NULL
+  AND data_location_lng IS NOT NULL AND data_location_at <= {AS_OF}
+GROUP BY 1"""
+
+HOURLY_FLEET_SIZE = _with(*_BASE) + f"""SELECT h.hour, count(DISTINCT s.data_id) AS vehicles
+FROM (SELECT unnest(generate_series(TIMESTAMP '2025-04-01 00:00:00', TIMESTAMP '2025-04-30 23:00:00',
+                                    INTERVAL 1 HOUR)) AS hour) h
+LEFT JOIN sessions s ON s.data_id IS NOT NULL
+  AND h.hour BETWEEN s.register_event_at AND COALESCE(s.deregister_event_at, {AS_OF})
+GROUP BY 1"""
+
+OVERLAPPING_PERIODS = _with(*_BASE) + """SELECT DISTINCT a.id AS period_id_a, b.id AS period_id_b,
+       greatest(a.s, b.s) AS overlap_start, least(a.f, b.f) AS overlap_end
+FROM (SELECT DISTINCT operating_period_source_id AS id, operating_period_start_time AS s,
+             operating_period_finish_time AS f FROM periods
+      WHERE operating_period_source_id IS NOT NULL AND operating_period_start_time <= operating_period_finish_time) a
+JOIN (SELECT DISTINCT operating_period_source_id AS id, operating_period_start_time AS s,
+             operating_period_finish_time AS f FROM periods
+      WHERE operating_period_source_id IS NOT NULL AND operating_period_start_time <= operating_period_finish_time) b
+  ON a.id < b.id AND a.s <= b.f AND b.s <= a.f"""
+
+LATE_EVENT_REPORT = """SELECT CAST(substr(file_name, 1, 10) AS DATE) AS file_date, count(*) AS rows,
+       count(*) FILTER (WHERE ev < CAST(substr(file_name, 1, 10) AS DATE)) AS late_rows,
+       CAST(max(CAST(substr(file_name, 1, 10) AS DATE) - ev)
+            FILTER (WHERE ev < CAST(substr(file_name, 1, 10) AS DATE)) AS INTEGER) AS max_days_late,
+       count(*) FILTER (WHERE ev IS NULL) AS null_at
+FROM (SELECT file_name, CAST(CAST("at" AS TIMESTAMP) AS DATE) AS ev FROM vehicle_events) t
+GROUP BY 1"""
+
+DUPLICATE_EVENTS = """SELECT event, "on", "at", data, organization_id, count(*) AS copies,
+       count(DISTINCT file_name) AS files
+FROM vehicle_events GROUP BY ALL HAVING count(*) > 1"""
+
+MISSED_BY_SCHEDULE = """WITH runs AS (
+  SELECT run_at, CASE WHEN load_date IS NULL THEN CAST(run_at AS DATE) - INTERVAL 1 DAY
+                      WHEN regexp_full_match(load_date, '\\d{4}-\\d{2}-\\d{2}') THEN TRY_CAST(load_date AS DATE)
+                 END AS day
+  FROM load_runs WHERE NOT stopped
+), last AS (SELECT CAST(day AS DATE) AS day, max(run_at) AS last_run_at FROM runs WHERE day IS NOT NULL GROUP BY 1)
+SELECT f.file_name, CAST(substr(f.file_name, 1, 10) AS DATE) AS file_date, f.landed_at, l.last_run_at
+FROM landing_files f LEFT JOIN last l ON l.day = CAST(substr(f.file_name, 1, 10) AS DATE)
+WHERE l.last_run_at IS NULL OR l.last_run_at < f.landed_at"""
+
+CHECK_NOT_NULL = _with(*_ALL) + "SELECT * FROM fact_registration WHERE operating_period_key IS NULL"
+
+CHECK_UNIQUE = _with(*_ALL) + """SELECT vehicle_location_key, count(*) AS n FROM fact_vehicle_location
+WHERE vehicle_location_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1"""
