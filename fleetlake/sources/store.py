@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators.filters import max_value
 
-_SNAPSHOT = re.compile(r"^(\d{8})-(base|delta)$")
+_SNAPSHOT = re.compile(r"^(\d{8})-(base|delta)(?:-(.+))?$")
 
 
 def cluster_by_time(df: DataFrame, column: str) -> DataFrame:
@@ -47,6 +47,14 @@ class TableStore:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
+    def has_tag(self, name: str, tag: str) -> bool:
+        """Whether a committed snapshot of ``name`` was written with ``tag`` (e.g. a stream batch id)."""
+        folder = self.path(name)
+        if not os.path.isdir(folder):
+            return False
+        return any((m := _SNAPSHOT.match(e)) and m.group(3) == tag
+                   and os.path.exists(os.path.join(folder, e, "_SUCCESS")) for e in os.listdir(folder))
+
     def _snapshots(self, name: str) -> list[tuple[int, str, str]]:
         folder = self.path(name)
         if not os.path.isdir(folder):
@@ -74,24 +82,26 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} has no committed snapshot under {self.root}")
         return self.spark.read.parquet(*paths)
 
-    def _next_folder(self, name: str, kind: str) -> str:
+    def _next_folder(self, name: str, kind: str, tag: str | None) -> str:
         folder = self.path(name)
         os.makedirs(folder, exist_ok=True)
         numbers = [int(m.group(1)) for e in os.listdir(folder) if (m := _SNAPSHOT.match(e))]
-        return os.path.join(folder, f"{max(numbers, default=0) + 1:08d}-{kind}")
+        suffix = f"-{tag}" if tag else ""
+        return os.path.join(folder, f"{max(numbers, default=0) + 1:08d}-{kind}{suffix}")
 
-    def _write(self, name: str, df: DataFrame, kind: str, cluster_by: str | None) -> None:
+    def _write(self, name: str, df: DataFrame, kind: str, cluster_by: str | None,
+               tag: str | None = None) -> None:
         if cluster_by:
             df = cluster_by_time(df, cluster_by)
-        df.write.mode("errorifexists").parquet(self._next_folder(name, kind))
+        df.write.mode("errorifexists").parquet(self._next_folder(name, kind, tag))
 
-    def replace(self, name: str, df: DataFrame, cluster_by: str | None = None) -> None:
+    def replace(self, name: str, df: DataFrame, cluster_by: str | None = None, tag: str | None = None) -> None:
         """Rebuild the whole table from ``df``."""
-        self._write(name, df, "base", cluster_by)
+        self._write(name, df, "base", cluster_by, tag)
 
-    def append(self, name: str, df: DataFrame, cluster_by: str | None = None) -> None:
+    def append(self, name: str, df: DataFrame, cluster_by: str | None = None, tag: str | None = None) -> None:
         """Add rows; creates the table on first use."""
-        self._write(name, df, "delta" if self.exists(name) else "base", cluster_by)
+        self._write(name, df, "delta" if self.exists(name) else "base", cluster_by, tag)
 
     def upsert(self, name: str, delta: DataFrame, key: str, cluster_by: str | None = None,
                reject_repeated_keys: bool = False) -> None:
