@@ -16,6 +16,7 @@ from fleetlake.plans.warehouse import (ALL_TABLES, DIM_OPERATING_PERIOD, DIM_VEH
                                        FACT_REGISTRATION, FACT_VEHICLE_LOCATION, INCREMENTAL_TABLES, PARSED,
                                        SESSIONS, Warehouse, compare_multisets, table_name)
 from fleetlake.session import new_run_dir
+from fleetlake.sources.store import TableStore
 from fleetlake.sources.tables import landed_events_as_lake, read_source
 
 # Reporting time used where a job needs "now" and none is given: open
@@ -29,12 +30,26 @@ def lake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parsed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed events as a plan, for jobs that read them in one branch."""
     return staging.parse_events(lake(spark, tables_dir))
 
 
+def staged_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staging event table, parsed once and written under the checkpoint folder.
+
+    Jobs filter and join on parsed fields; reading them from a written table
+    keeps the JSON parse to one pass (the optimizer would otherwise repeat it
+    for every pushed-down filter and every branch of a join) and cuts the
+    lineage, so a lost executor never re-parses the raw events.
+    """
+    store = TableStore(spark, new_run_dir(spark, "staging"))
+    store.replace("vehicle_iot_data_parsed", staging.parse_events(lake(spark, tables_dir)))
+    return store.read("vehicle_iot_data_parsed")
+
+
 def parse_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staging event table over every landed event."""
-    return parsed_events(spark, tables_dir)
+    return staging.parse_events(lake(spark, tables_dir))
 
 
 def sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,18 +70,18 @@ def dim_operating_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = parsed_events(spark, tables_dir)
+    events = staged_events(spark, tables_dir)
     return facts.fact_registration(sess.sessions(events), dimensions.dim_operating_period(events))
 
 
 def fact_deregistration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = parsed_events(spark, tables_dir)
+    events = staged_events(spark, tables_dir)
     return facts.fact_deregistration(sess.sessions(events), dimensions.dim_operating_period(events))
 
 
 def fact_vehicle_location(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Where each vehicle was while registered for an operating period."""
-    events = parsed_events(spark, tables_dir)
+    events = staged_events(spark, tables_dir)
     return facts.fact_vehicle_location(events, sess.sessions(events),
                                        dimensions.dim_operating_period(events), as_of)
 
@@ -78,7 +93,7 @@ def vehicle_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = parsed_events(spark, tables_dir)
+    events = staged_events(spark, tables_dir)
     return reports.session_durations(events, sess.sessions(events))
 
 
@@ -107,7 +122,7 @@ def approx_distinct_vehicles_per_period(spark: SparkSession, tables_dir: str) ->
 
 
 def unpaired_deregisters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = parsed_events(spark, tables_dir)
+    events = staged_events(spark, tables_dir)
     return reports.unpaired_deregister_events(events, sess.sessions(events))
 
 
@@ -120,7 +135,7 @@ def organization_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_pings(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    events = parsed_events(spark, tables_dir)
+    events = staged_events(spark, tables_dir)
     return reports.orphan_pings(events, sess.sessions(events), as_of)
 
 

@@ -91,8 +91,12 @@ class TableStore:
 
     def _write(self, name: str, df: DataFrame, kind: str, cluster_by: str | None,
                tag: str | None = None) -> None:
-        if cluster_by:
+        if cluster_by and kind == "base":
             df = cluster_by_time(df, cluster_by)
+        elif cluster_by:
+            # A delta past the high-water mark already covers a narrow time
+            # range; sorting each file is enough and needs no sampling pass.
+            df = df.sortWithinPartitions(cluster_by)
         df.write.mode("errorifexists").parquet(self._next_folder(name, kind, tag))
 
     def replace(self, name: str, df: DataFrame, cluster_by: str | None = None, tag: str | None = None) -> None:
