@@ -30,7 +30,11 @@ def lake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parsed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed events as a plan, for jobs that read them in one branch."""
+    """Parsed events as a plan, for jobs that read them in one branch or only small filtered subsets.
+
+    Filters on the raw event name are pushed below the parse, so only the
+    rows a branch needs are parsed.
+    """
     return staging.parse_events(lake(spark, tables_dir))
 
 
@@ -70,12 +74,12 @@ def dim_operating_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = staged_events(spark, tables_dir)
+    events = parsed_events(spark, tables_dir)
     return facts.fact_registration(sess.sessions(events), dimensions.dim_operating_period(events))
 
 
 def fact_deregistration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = staged_events(spark, tables_dir)
+    events = parsed_events(spark, tables_dir)
     return facts.fact_deregistration(sess.sessions(events), dimensions.dim_operating_period(events))
 
 
@@ -122,7 +126,7 @@ def approx_distinct_vehicles_per_period(spark: SparkSession, tables_dir: str) ->
 
 
 def unpaired_deregisters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = staged_events(spark, tables_dir)
+    events = parsed_events(spark, tables_dir)
     return reports.unpaired_deregister_events(events, sess.sessions(events))
 
 
