@@ -41,7 +41,9 @@ def spans(text: Column, pattern: str, value_group: int = 0) -> Column:
     and the text of a group.  Built-in functions return only the matched texts, so each
     match is taken with the gap before it, and the lengths are added up.
     """
-    with_gap = rf"(?s)(.*?)({pattern})"
+    # The end of the text counts as a last, empty match; else the search for one would
+    # start anew at every character after the last true match.
+    with_gap = rf"(?s)(.*?)(?:({pattern})|\z)"
     part = lambda group: F.regexp_extract_all(text, F.lit(with_gap), F.lit(group))
     parts = F.arrays_zip(part(1).alias("gap"), part(2).alias("hit"), part(value_group + 2).alias("value"))
     span = "struct<start:int,end:int,value:string>"
@@ -54,7 +56,7 @@ def spans(text: Column, pattern: str, value_group: int = 0) -> Column:
         return F.struct(end.alias("at"), F.concat(found["spans"], F.array(new)).alias("spans")).cast(f"struct<at:int,spans:array<{span}>>")
 
     initial = F.struct(F.lit(0).alias("at"), none.alias("spans")).cast(f"struct<at:int,spans:array<{span}>>")
-    return F.when(text.rlike(pattern), F.aggregate(parts, initial, add, lambda found: found["spans"])).otherwise(none)
+    return F.when(text.rlike(pattern), F.filter(F.aggregate(parts, initial, add, lambda found: found["spans"]), lambda s: s["end"] > s["start"])).otherwise(none)
 
 
 def listed(found: Column) -> Column:
