@@ -49,7 +49,9 @@ def contained_items(
     texts = docs.select(F.col(doc_id).alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
     # The smallest items set how much of a document is looked up.
     least = wanted.agg(F.min("p")).first()[0] or 0
-    shingles = texts.select("doc", F.xxhash64("text").alias("version"), F.explode(runs(words(F.lower("text")), shingle_words)).alias("shingle"))
+    # The text has to be gone before its shingles become rows, or each row would carry it.
+    hashed = texts.select("doc", F.xxhash64("text").alias("version"), runs(words(F.lower("text")), shingle_words).alias("shingles"))
+    shingles = hashed.select("doc", "version", F.explode("shingles").alias("shingle"))
     met = shingles.where(_sampled(F.col("shingle"), F.lit(least))).join(sketches, "shingle")
     candidates = materialize(met.select("doc", "version", "item").distinct())
 

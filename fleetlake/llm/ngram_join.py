@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm.components import connected_components
@@ -27,7 +27,11 @@ from fleetlake.llm.words import mix, shingle_sets
 #: links go unseen.
 CELLS = 48
 SKETCH_WORDS = 8
+#: Shingles that a bit sketch covers, at most on average; more would blur it.
+SKETCHED = 450
 _BITS = 64 * SKETCH_WORDS
+#: Up to this many ids (8 bytes each) go to all executors, which saves a shuffle of the texts.
+BROADCAST_IDS = 2_000_000
 
 
 def _bands(size: int, percent: int) -> range:
@@ -55,12 +59,13 @@ def _fold(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
 def _sketch(hashes: np.ndarray, band: int, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Join keys, bit sketch and the number of shingles in it, of a set in a size band."""
     cells = _cells_of_band(band, percent)
+    share = min(1.0, SKETCHED / 2 ** ((band + 1) / 2))
     keys = []
     # Few cells for small sets: cut the hash range anew until there are enough.
     for turn in range(-(-CELLS // cells)):
         cell, parity = _fold(np.sort(mix(hashes + np.uint64(turn))) if turn else hashes, cells)
         keys.append(mix(parity + mix(cell + np.uint64(turn << 16 | band << 32))))
-    sampled = hashes[: np.searchsorted(hashes, np.uint64(min(2**64 - 1, 2**64 * CELLS // cells)))]
+    sampled = hashes if share == 1 else hashes[: np.searchsorted(hashes, np.uint64(2**64 * share))]
     bits = np.bincount((sampled & np.uint64(_BITS - 1)).astype(np.int64), minlength=_BITS) & 1
     return np.concatenate(keys), np.packbits(bits.astype(np.uint8)).view(np.int64), len(sampled)
 
@@ -114,7 +119,9 @@ def _may_be_similar(percent: int) -> Column:
 
 def _verified(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough, counted exactly."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
     sets = materialize(texts.join(wanted, "id").mapInArrow(_sets(size), "id bigint, shingles array<bigint>"))
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     common = F.size(F.array_intersect("left", "right"))
@@ -143,9 +150,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     nodes = sketches.join(sets.select(F.col("node").alias("id"), "set_low", "set_high", "n_shingles"), ["id", "set_low", "set_high", "n_shingles"])
     banded = nodes.select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band")).select("id", "n", "band.*")
     keys = banded.select(F.explode("keys").alias("key"), "id", "band")
-    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
+    of_key = Window.partitionBy("key")
+    shared = keys.select("*", F.min("id").over(of_key).alias("low"), F.max("id").over(of_key).alias("high")).where("low < high")
     bits = banded.select("id", "band", F.struct("id", "n", "sampled", "bits").alias("node"))
-    met = materialize(keys.join(shared, "key").join(bits, ["id", "band"]).select("key", "node"))
+    met = materialize(shared.join(bits, ["id", "band"]).select("key", "node"))
 
     # First compare each cell's documents with one of them, another one for each cell.
     # That already joins up most large groups of near copies without listing their pairs.
