@@ -22,7 +22,7 @@ def payload_variant(data: Column | str, strict: bool = True) -> Column:
     outer = parse(data)
     inner = parse(F.variant_get(outer, "$", "string") if strict
                   else F.try_variant_get(outer, "$", "string"))
-    return F.when(F.ltrim(data).startswith('"'), inner).otherwise(outer)
+    return F.when(F.ltrim(data, F.lit(" \t\r\n")).startswith('"'), inner).otherwise(outer)
 
 
 def payload_field(payload: Column | str, path: str, type_name: str, strict: bool = True) -> Column:

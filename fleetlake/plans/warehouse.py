@@ -124,10 +124,10 @@ class Warehouse:
         """Bring all eight tables up to date from ``lake``.
 
         ``as_of`` (the end of open sessions) is fixed once for the run; it
-        defaults to the current time.
+        defaults to the current time in UTC, like all event times.
         """
         if as_of is None:
-            as_of = dt.datetime.now().replace(microsecond=0)
+            as_of = dt.datetime.now(dt.UTC).replace(microsecond=0, tzinfo=None)
         incremental = not full_refresh
         self.load_events(lake, incremental)
         self.load_sessions(incremental, sessions_mode)

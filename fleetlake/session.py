@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,26 +42,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must point at storage every executor and the
-    driver can reach.  Only a local-mode session without the setting gets a
-    fresh folder of its own, which is then recorded in the session.
+    driver can reach.  Without it, the folder of the warehouse serves, which
+    they share as well.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured.removeprefix("file:")
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="fleetlake-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    folder = configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the checkpoint folder for one job's written tables."""
-    path = os.path.join(checkpoint_dir(spark), "runs", f"{label}-{uuid.uuid4().hex[:12]}")
-    os.makedirs(path, exist_ok=False)
-    return path
+    """The name of a new folder under the checkpoint folder for one job's written tables."""
+    return f"{checkpoint_dir(spark)}/runs/{label}-{uuid.uuid4().hex}"

@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from fleetlake.schemas import ENVELOPE_COLUMNS, LAKE
 
 
-def stamp_partition(df: DataFrame, date: str) -> DataFrame:
-    """Add the load's date as the partition column, whatever the events' own times."""
-    return df.select(*ENVELOPE_COLUMNS, F.to_date(F.lit(date)).alias("date"))
-
-
 def distribute_by_date(df: DataFrame, files_per_date: int = 1) -> DataFrame:
     """Shuffle rows so each date is written as at most ``files_per_date`` files.
 
@@ -37,6 +32,11 @@ def write_partitions(df: DataFrame, lake_dir: str, files_per_date: int = 1) -> N
      .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(lake_dir))
 
 
+def replace_partition(df: DataFrame, lake_dir: str, date: str, files: int = 1) -> None:
+    """Make ``df`` the whole content of one date's partition, also if it has no rows."""
+    df.select(*ENVELOPE_COLUMNS).repartition(files).write.mode("overwrite").parquet(f"{lake_dir}/date={date}")
+
+
 def read_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The lake with its ``date`` partition column."""
     return spark.read.schema(LAKE).parquet(lake_dir)

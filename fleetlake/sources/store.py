@@ -11,19 +11,18 @@ plus every committed ``delta`` snapshot numbered after it:
 So a failed or stopped write leaves the table exactly as it was, and a plan
 that reads a table can safely produce that table's next version (overwriting
 a folder a plan is reading from would empty it).  One writer per table is
-assumed.  Snapshots live on a file system the driver can list (a local or
-mounted shared folder).
+assumed.  Snapshots may live on any file system that Spark can write to.
 """
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators.filters import max_value
+from fleetlake.sources.files import exists, list_names
 
 _SNAPSHOT = re.compile(r"^(\d{8})-(base|delta)(?:-(.+))?$")
 
@@ -45,25 +44,21 @@ class TableStore:
         self.root = root
 
     def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
+        return f"{self.root}/{name}"
 
     def has_tag(self, name: str, tag: str) -> bool:
         """Whether a committed snapshot of ``name`` was written with ``tag`` (e.g. a stream batch id)."""
         folder = self.path(name)
-        if not os.path.isdir(folder):
-            return False
-        return any((m := _SNAPSHOT.match(e)) and m.group(3) == tag
-                   and os.path.exists(os.path.join(folder, e, "_SUCCESS")) for e in os.listdir(folder))
+        return any((m := _SNAPSHOT.match(e)) and m.group(3) == tag and exists(self.spark, f"{folder}/{e}/_SUCCESS")
+                   for e in list_names(self.spark, folder))
 
     def _snapshots(self, name: str) -> list[tuple[int, str, str]]:
         folder = self.path(name)
-        if not os.path.isdir(folder):
-            return []
         found = []
-        for entry in os.listdir(folder):
+        for entry in list_names(self.spark, folder):
             m = _SNAPSHOT.match(entry)
-            if m and os.path.exists(os.path.join(folder, entry, "_SUCCESS")):
-                found.append((int(m.group(1)), m.group(2), os.path.join(folder, entry)))
+            if m and exists(self.spark, f"{folder}/{entry}/_SUCCESS"):
+                found.append((int(m.group(1)), m.group(2), f"{folder}/{entry}"))
         return sorted(found)
 
     def _live_paths(self, name: str) -> list[str]:
@@ -84,10 +79,9 @@ class TableStore:
 
     def _next_folder(self, name: str, kind: str, tag: str | None) -> str:
         folder = self.path(name)
-        os.makedirs(folder, exist_ok=True)
-        numbers = [int(m.group(1)) for e in os.listdir(folder) if (m := _SNAPSHOT.match(e))]
+        numbers = [int(m.group(1)) for e in list_names(self.spark, folder) if (m := _SNAPSHOT.match(e))]
         suffix = f"-{tag}" if tag else ""
-        return os.path.join(folder, f"{max(numbers, default=0) + 1:08d}-{kind}{suffix}")
+        return f"{folder}/{max(numbers, default=0) + 1:08d}-{kind}{suffix}"
 
     def _write(self, name: str, df: DataFrame, kind: str, cluster_by: str | None,
                tag: str | None = None) -> None:

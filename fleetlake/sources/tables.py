@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.functions import file_date
@@ -11,17 +9,8 @@ from fleetlake.schemas import ENVELOPE_COLUMNS
 
 
 def read_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A source table stored as ``<tables_dir>/<name>.parquet``, spread over the cluster.
-
-    A Parquet file splits by row group, so a small table can arrive in fewer
-    partitions than there are cores; such a scan is spread round-robin.  Large
-    inputs already have more splits than cores and are read as they are.
-    """
-    df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """A source table stored as ``<tables_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
 def landed_events_as_lake(landed: DataFrame) -> DataFrame:
