@@ -57,7 +57,19 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
             F.coalesce(F.size("lines"), F.lit(1)).alias("n_lines"),
             twice.alias("n_twice"),
         ).alias("measures"),
-    ).withColumn("base_failed", F.expr(f"measures.n_words < {MIN_WORDS} or 100 * measures.n_repeat_words > {MAX_REPEATED_PERCENT} * measures.n_words"))
+    )
+
+
+def measured_once(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """``measure`` written to a table, with ``base_failed``; ``doc`` holds the columns in ``keep``, or all.
+
+    The counts are used many times below, and Spark would count anew for each use.
+    """
+    counted = measure(docs, text_col)
+    if keep:
+        counted = counted.select(F.struct(*[f"doc.{name}" for name in keep]).alias("doc"), "measures")
+    failed = f"measures.n_words < {MIN_WORDS} or 100 * measures.n_repeat_words > {MAX_REPEATED_PERCENT} * measures.n_words"
+    return materialize(counted).withColumn("base_failed", F.expr(failed))
 
 
 def _share(name: str) -> Column:
@@ -107,14 +119,15 @@ def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", s
     Missing and wordless texts fail.  A missing language or source is a group of its own.
     Repeated rows are judged alike; an empty table stays empty.
     """
-    limits = materialize(learn_limits(measure(docs, text_col), lang_col, source_col))
-    return judge(measure(docs, text_col), limits, lang_col, source_col).where("kept").select("doc.*")
+    measured = measured_once(docs, text_col)
+    limits = materialize(learn_limits(measured, lang_col, source_col))
+    return judge(measured, limits, lang_col, source_col).where("kept").select("doc.*")
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    measured = materialize(measure(docs).select(F.struct("doc.doc_id", "doc.lang", "doc.source").alias("doc"), "measures", "base_failed"))
+    measured = measured_once(docs, keep=["doc_id", "lang", "source"])
     judged = judge(measured, materialize(learn_limits(measured)))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc.doc_id", *[f"measures.{name}" for name in counts], "base_failed", "kept")
