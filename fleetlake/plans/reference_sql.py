@@ -83,28 +83,13 @@ FACT_DEREGISTRATION_CTE = f"""fact_deregistration AS (
 
 PINGS_CTE = """pings AS (SELECT * FROM parsed WHERE lower(event) = 'update')"""
 
-FACT_VEHICLE_LOCATION_CTE = f"""fact_vehicle_location AS (
-  SELECT {_key('e.data_id', _coord('e.data_location_lat'), _coord('e.data_location_lng'), _ts('e.data_location_at'))} AS vehicle_location_key,
-         {_key('e.data_id')} AS vehicle_key,
-         p.operating_period_key,
-         {_key('e.organization_id')} AS organization_key,
-         e.data_location_lat AS vehicle_location_lat,
-         e.data_location_lng AS vehicle_location_lng,
-         e.data_location_at AS vehicle_location_time
-  FROM pings e
-  JOIN sessions r ON e.data_id = r.data_id
-   AND e.data_location_at BETWEEN r.register_event_at AND COALESCE(r.deregister_event_at, {AS_OF})
-  JOIN periods p
-    ON r.register_event_at BETWEEN p.operating_period_start_time AND p.operating_period_finish_time
-)"""
-
 
 def _with(*ctes: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n"
 
 
 _ALL = (_parsed(), SESSIONS_CTE, PERIODS_CTE, FACT_REGISTRATION_CTE, FACT_DEREGISTRATION_CTE,
-        PINGS_CTE, FACT_VEHICLE_LOCATION_CTE)
+        PINGS_CTE)
 
 PARSE_EVENTS = _with(_parsed()) + "SELECT * FROM parsed"
 SESSIONS = _with(_parsed(), SESSIONS_CTE) + "SELECT * FROM sessions"
@@ -116,7 +101,6 @@ FROM (SELECT DISTINCT organization_id FROM parsed) ids"""
 DIM_OPERATING_PERIOD = _with(_parsed(), PERIODS_CTE) + "SELECT * FROM periods"
 FACT_REGISTRATION = _with(*_ALL) + "SELECT * FROM fact_registration"
 FACT_DEREGISTRATION = _with(*_ALL) + "SELECT * FROM fact_deregistration"
-FACT_VEHICLE_LOCATION = _with(*_ALL) + "SELECT * FROM fact_vehicle_location"
 
 
 def _secs(a: str, b: str) -> str:
@@ -218,6 +202,3 @@ FROM landing_files f LEFT JOIN last l ON l.day = CAST(substr(f.file_name, 1, 10)
 WHERE l.last_run_at IS NULL OR l.last_run_at < f.landed_at"""
 
 CHECK_NOT_NULL = _with(*_ALL) + "SELECT * FROM fact_registration WHERE operating_period_key IS NULL"
-
-CHECK_UNIQUE = _with(*_ALL) + """SELECT vehicle_location_key, count(*) AS n FROM fact_vehicle_location
-WHERE vehicle_location_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1"""

@@ -9,12 +9,12 @@ from fleetlake.plans import reference_sql
 from tests.conftest import assert_same_rows, duck, tables_dir
 
 CORE = ["parse_events", "sessions", "dim_vehicle", "dim_organization", "dim_operating_period",
-        "fact_registration", "fact_deregistration", "fact_vehicle_location"]
+        "fact_registration", "fact_deregistration"]
 REPORTS = ["vehicle_daily_activity", "session_durations", "ping_lag_stats", "top_vehicles_by_pings",
            "daily_registrations_by_organization", "unpaired_deregisters", "open_sessions",
            "organization_switches", "orphan_pings", "vehicle_last_location", "hourly_fleet_size",
            "overlapping_periods", "late_event_report", "duplicate_events", "missed_by_schedule",
-           "check_not_null", "check_unique"]
+           "check_not_null"]
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])

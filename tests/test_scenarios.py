@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlake import jobs
 from fleetlake.plans import dimensions, facts, sessions as sess, staging
 from fleetlake.plans.warehouse import ALL_TABLES, Warehouse, table_name
+from tests.conftest import tables_dir
 from tests.scenario import GOLDEN, GOLDEN_AS_OF, event, lake, ping
 
 
@@ -63,6 +67,28 @@ def test_golden_keys(spark):
     assert "6a1e110f862454de52f762c764f98fa4" in {r.vehicle_location_key for r in loc.collect()}
 
 
+def _key(*parts: str) -> str:
+    return hashlib.md5("-".join(parts).encode()).hexdigest()
+
+
+def test_location_fact_has_the_pings_of_registered_vehicles(spark):
+    events = staging.parse_events(lake(spark, GOLDEN))
+    loc = facts.fact_vehicle_location(events, sess.sessions(events), dimensions.dim_operating_period(events), GOLDEN_AS_OF)
+    # Both ends of a session count, and the period is that of its start.
+    pings = [("v1", t(8), "p1"), ("v1", t(9), "p1"), ("v1", t(10), "p1"), ("v2", t(23), "p1"), ("v1", t(8, day=2), "p2")]
+    want = {(_key(v, "52.5000000", "13.4000000", at.strftime("%Y-%m-%d %H:%M:%S.%f")), _key(v), _key(p), _key("o1"), 52.5, 13.4, at)
+            for v, at, p in pings}
+    rows = [tuple(r) for r in loc.collect()]
+    assert len(rows) == len(want) and set(rows) == want
+
+
+def test_unique_check_lists_the_keys_that_repeat(spark):
+    source = tables_dir("sf0.001")
+    keys = Counter(r.vehicle_location_key for r in jobs.fact_vehicle_location(spark, source).collect())
+    repeated = {key: n for key, n in keys.items() if key is not None and n > 1}
+    assert repeated and {r.vehicle_location_key: r.n for r in jobs.check_unique(spark, source).collect()} == repeated
+
+
 EXPECTED_FULL = {"vehicle_iot_data_parsed": 15, "registration_events_grouped": 3, "dim_vehicle": 2,
                  "dim_organization": 1, "dim_operating_period": 2, "fact_registration": 3,
                  "fact_deregistration": 2, "fact_vehicle_location": 5}
