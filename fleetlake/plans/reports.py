@@ -270,8 +270,9 @@ def duplicate_events(landed: DataFrame) -> DataFrame:
     """Groups of events equal in all five envelope fields that were delivered more than once.
 
     A first pass shuffles only a 64-bit hash per row to find hashes seen more
-    than once; the exact grouping then runs on those candidate rows alone, so
-    the long payload texts of unique events never cross the network.
+    than once; the exact grouping then runs on those candidate rows alone.  The
+    long payload texts of unique events stay where they are as long as the
+    repeated hashes are few enough to broadcast; beyond that, all are shuffled.
     """
     fields = ["event", "on", "at", "data", "organization_id"]
     hashed = landed.select(*fields, "file_name", F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000null"))
