@@ -18,12 +18,19 @@ FIT_ROWS = 6000
 BUCKETS = 2**20
 TELLING_WORDS = 400
 FOLDS = 5
+#: Words that begin alike often mean alike, also where the labelled documents lack one of them.
+STEM_BYTES = 6
+#: Chance from which a document counts as toxic.  Models find abuse in rarely labelled
+#: languages at less than even chances, while clean documents mostly stay far below.
+TOXIC_FROM = 0.4
 
 
 def _buckets(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
-    """The distinct word buckets of each text."""
-    for words in word_hashes(texts):
-        yield np.unique(words >> np.uint64(44)).astype(np.int64)
+    """The distinct buckets of each text's words and word stems; signs next to a word don't make it another."""
+    stems = word_hashes(texts, letters_only=True, stem_bytes=STEM_BYTES)
+    for words, begun in zip(word_hashes(texts, letters_only=True), stems, strict=True):
+        # Other bits than for whole words, so that a short word and its stem differ.
+        yield np.unique(np.concatenate([words >> np.uint64(44), begun & np.uint64(BUCKETS - 1)])).astype(np.int64)
 
 
 def _sigmoid(score: np.ndarray) -> np.ndarray:
@@ -134,4 +141,4 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is junk and toxic, and the verdict."""
     docs, labels = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("documents", "labels"))
     chain = fit_chain(docs, labels.select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic"), ["junk", "toxic"])
-    return score_toxicity(docs, chain, ["junk", "toxic"]).withColumn("toxic", F.col("p_toxic") >= 0.5)
+    return score_toxicity(docs, chain, ["junk", "toxic"]).withColumn("toxic", F.col("p_toxic") >= TOXIC_FROM)

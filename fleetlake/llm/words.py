@@ -12,6 +12,8 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+#: Also turns ASCII digits and signs into blanks, so that only runs of letters are words.
+_LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in _LOWER)
 _IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
 _CHUNK_BYTES = 4_000_000
@@ -30,10 +32,10 @@ def _powers(count: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
-def _chunks(texts: Sequence[str | None]) -> Iterator[list[bytes]]:
+def _chunks(texts: Sequence[str | None], table: bytes) -> Iterator[list[bytes]]:
     chunk, held = [], 0
     for text in texts:
-        chunk.append((text or "").encode("utf-8", "surrogatepass").translate(_LOWER))
+        chunk.append((text or "").encode("utf-8", "surrogatepass").translate(table))
         held += len(chunk[-1])
         if held >= _CHUNK_BYTES:
             yield chunk
@@ -42,9 +44,12 @@ def _chunks(texts: Sequence[str | None]) -> Iterator[list[bytes]]:
         yield chunk
 
 
-def word_hashes(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
-    """For each text, the 64-bit hashes of its words in order."""
-    for chunk in _chunks(texts):
+def word_hashes(texts: Sequence[str | None], letters_only: bool = False, stem_bytes: int | None = None) -> Iterator[np.ndarray]:
+    """For each text, the 64-bit hashes of its words in order, or of its runs of letters.
+
+    With ``stem_bytes``, words that begin with the same so many UTF-8 bytes count as equal.
+    """
+    for chunk in _chunks(texts, _LETTERS if letters_only else _LOWER):
         # A blank after each text keeps words of neighbours apart.
         data = np.frombuffer(b" ".join(chunk) + b" ", dtype=np.uint8)
         in_word = ~_IS_SPACE[data]
@@ -55,7 +60,10 @@ def word_hashes(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
             lengths = ends - starts
             firsts = np.cumsum(lengths) - lengths
             places = np.arange(len(chars)) - np.repeat(firsts, lengths)
-            hashes = mix(np.add.reduceat(chars * _powers(int(lengths.max()))[places], firsts))
+            weighted = chars * _powers(int(lengths.max()))[places]
+            if stem_bytes:
+                weighted[places >= stem_bytes] = 0
+            hashes = mix(np.add.reduceat(weighted, firsts))
         else:
             hashes = np.empty(0, np.uint64)
         bounds = np.searchsorted(starts, np.cumsum([0] + [len(text) + 1 for text in chunk]))

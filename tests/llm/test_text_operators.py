@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from fleetlake.llm.decontamination import contained_items
 from fleetlake.llm.html_extraction import extract_text, merge_wrappers, page_markup
+from fleetlake.llm.language import fit_likelihoods, identify
 from fleetlake.llm.ngram_join import similar_documents
 from fleetlake.llm.packing import pack_documents, plan_sequences
 from fleetlake.llm.personal_data import find_personal_data, fit_labelers
@@ -21,6 +22,7 @@ from fleetlake.llm.quality import keep_good, measure
 from fleetlake.llm.secrets import redact_secrets, scan_secrets
 from fleetlake.llm.token_store import PerfectHash, Shard, read_store, write_store
 from fleetlake.llm.tokens import default_vocabulary
+from fleetlake.llm.toxicity import TOXIC_FROM, fit_chain, score_toxicity
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, key string, count int"
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no vocabulary files")
@@ -144,3 +146,32 @@ def test_page_text_without_menus(spark):
     assert texts == {1: "On kites\n\nThey fly high & far.\n\nOften.", 2: "On kites\n\nThey fly high & far.\n\nOften.\n\nMore text here.", 3: ""}
     one, two = (page_markup(p)[0] for p in ("<div><p>a</p></div>", "<div><p>a</p><ul><li>b</li><li>c</li></ul></div>"))
     assert any(token[0] == "(?" for token in merge_wrappers(one, two))
+
+
+def test_toxicity_on_held_out_documents(spark):
+    # Made-up texts; "vile" words stand for abuse and are often followed by signs.
+    rng = random.Random(3)
+    plain = [f"{a}{b}" for a in "kmnrst" for b in ("al", "en", "ir", "os", "ut")]
+    rows = []
+    for i in range(400):
+        words = [rng.choice(plain) for _ in range(60)]
+        if i % 4 == 0:
+            words[rng.randrange(60)] = words[rng.randrange(60)] = f"vilest{rng.choice('abcdef')}{rng.choice(['', '!', '%%', '.'])}"
+        rows.append((i, " ".join(words), int(i % 8 == 0), int(i % 4 == 0)))
+    table = spark.createDataFrame([*rows, (400, None, None, None), (401, "", 0, None)], "doc_id int, text string, junk int, toxic int")
+    chain = fit_chain(table.select("doc_id", "text"), table.where("doc_id < 200").drop("text"), ["junk", "toxic"])
+    scored = {r.doc_id: r.p_toxic for r in score_toxicity(table, chain, ["junk", "toxic"]).collect()}
+    assert len(scored) == 402 and scored[400] == scored[401] < TOXIC_FROM
+    assert sum((scored[i] >= TOXIC_FROM) == (i % 4 == 0) for i in range(200, 400)) >= 190
+
+
+def test_language_from_text_declaration_and_host(spark):
+    # Made-up sentences in two languages.
+    english, german = "the weather is fine and the birds are singing", "das wetter ist heute gut und die kinder spielen"
+    labelled = spark.createDataFrame([(english, "en"), (german, "de"), (None, "en"), (english, None)], "text string, lang string")
+    rows = [(i, text, None, "org", host) for i, (text, host) in enumerate([(english, "a.org"), (german, "b.org")] * 30)]
+    rows += [(60, None, None, "org", "a.org"), (61, "", None, "org", "b.org"), (62, german, "de", None, None), (63, None, None, None, None)]
+    table = spark.createDataFrame(rows, "id int, text string, declared string, suffix string, host string")
+    found = {r.id: r.language for r in identify(table, *fit_likelihoods(labelled)).collect()}
+    assert len(found) == 64 and {found[i] for i in range(0, 60, 2)} == {"en"} and {found[i] for i in range(1, 60, 2)} == {"de"}
+    assert (found[60], found[61], found[62]) == ("en", "de", "de")
