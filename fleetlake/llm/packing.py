@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm.storage import materialize
-from fleetlake.llm.tokens import WordwiseEncoder, default_vocabulary
+from fleetlake.llm.tokens import default_vocabulary, shared_encoder
 
 CAPACITY = 2048
 END_ID = 0
@@ -87,7 +87,7 @@ def token_pieces(docs: DataFrame, doc_id: str = "doc_id", text_col: str = "text"
     vocabulary = vocabulary or default_vocabulary()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder(vocabulary)
+        encoder = shared_encoder(vocabulary)
         for batch in batches:
             rows = []
             for key, ids in zip(batch["doc"].to_pylist(), encoder.encode(batch["text"].to_pylist()), strict=True):

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm.storage import shared_folder
-from fleetlake.llm.tokens import WordwiseEncoder, default_vocabulary
+from fleetlake.llm.tokens import default_vocabulary, shared_encoder
 from fleetlake.llm.words import mix
 
 END_ID = 2
@@ -132,7 +132,7 @@ def write_store(docs: DataFrame, folder: str, doc_id: str = "doc_id", text_col:
     vocabulary = vocabulary or default_vocabulary()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, name = WordwiseEncoder(vocabulary), uuid.uuid4().hex
+        encoder, name = shared_encoder(vocabulary), uuid.uuid4().hex
         width = 2 if encoder.size <= 2**16 else 4
         files, path = fs.FileSystem.from_uri(folder)
         keys, lengths, payload = [], [], None

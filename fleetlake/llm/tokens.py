@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
 import re
@@ -14,7 +15,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 from tokenizers import Tokenizer
 
-#: Different words whose ids a task remembers; beyond that it starts afresh.
+#: Different words whose ids a process remembers; beyond that it starts afresh.
 REMEMBERED = 1_000_000
 _TEXTS_AT_ONCE = 64
 
@@ -75,3 +76,9 @@ class WordwiseEncoder:
             return text or "", []
         head, *parts = text.replace(" ", "\0 ").split("\0")
         return head, parts
+
+
+@functools.lru_cache(maxsize=1)
+def shared_encoder(vocabulary: str) -> WordwiseEncoder:
+    """The encoder of this process, with all words that its earlier tasks met."""
+    return WordwiseEncoder(vocabulary)
