@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.plans import ingest
 from fleetlake.sources.lake import read_lake
+from fleetlake.sources.landing import parse_events, read_events
 
 LINES_FILE = [
     '{"event":"register","on":"vehicle","at":"2019-06-01T08:00:00Z","organization_id":"o1","data":{"id":"v1","speed":18.0,"lat":48.10}}',
@@ -84,3 +85,26 @@ def test_compaction_keeps_rows(spark, landing, tmp_path):
     ingest.compact_lake(spark, lake_dir, str(tmp_path / "staging"), files_per_date=1)
     after = sorted(map(tuple, read_lake(spark, lake_dir).collect()), key=str)
     assert before == after
+
+
+PAYLOADS = [
+    '{"id":"v1"}', '"{\\"id\\":\\"v1\\"}"', '"a\\/b \\u00e9"', "null", "48.10", '{ "id" : "v,}1",  "at":[1, {"b":2.0}] }', "true", "{}",
+    '{"id":"v1","diag":"' + "x" * 20_000 + '"}',
+]
+
+
+@pytest.mark.parametrize("as_array", [False, True])
+def test_payloads_come_back_as_written(spark, tmp_path, as_array):
+    events = [f'{{"event":"update", "data": {p} ,"at":null,"extra":{{"data":1}}}}' for p in PAYLOADS]
+    path = tmp_path / "2019-06-01-a.json"
+    path.write_text("[\n " + " ,\n".join(events) + "\n]\n" if as_array else "\n\n".join(events), encoding="utf-8")
+    rows = read_events(spark, [str(path)], multiline=as_array).collect()
+    assert sorted(r.data for r in rows) == sorted(PAYLOADS)
+    assert {(r.event, r.at, r.on, r.file_name) for r in rows} == {("update", None, None, path.name)}
+
+
+def test_malformed_events_are_refused():
+    assert [list(parse_events(text)) for text in ("", " \n", "[ ]", "{ }", "[{}, {}]")] == [[], [], [], [{}], [{}, {}]]
+    for text in ("{", '{"a":1', '{"a" 1}', "[{}", "[{},]", "{} {}", "5", '{"a":}', "[1]"):
+        with pytest.raises(ValueError):
+            list(parse_events(text))
