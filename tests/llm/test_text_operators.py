@@ -175,3 +175,14 @@ def test_language_from_text_declaration_and_host(spark):
     found = {r.id: r.language for r in identify(table, *fit_likelihoods(labelled)).collect()}
     assert len(found) == 64 and {found[i] for i in range(0, 60, 2)} == {"en"} and {found[i] for i in range(1, 60, 2)} == {"de"}
     assert (found[60], found[61], found[62]) == ("en", "de", "de")
+
+
+def test_wrappers_stay_flat_over_many_pages():
+    # Made-up pages that differ in which blocks they have and how often.
+    rng = random.Random(8)
+    blocks = ["<p>a</p>", "<ul><li>b</li><li>c</li></ul>", "<h2>d</h2>", "<div><p>e</p><p>f</p></div>", "<table><tr><td>g</td></tr></table>"]
+    wrapper = ()
+    for _ in range(300):
+        wrapper = merge_wrappers(wrapper, page_markup("".join(rng.choice(blocks) * rng.randint(1, 3) for _ in range(rng.randint(1, 12))))[0])
+    depth = lambda token: 1 + max(map(depth, token)) if isinstance(token, tuple) else 0
+    assert depth(wrapper) < 12 and len(wrapper) < 2000
