@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.storage import materialize
 
-#: Texts that the likelihoods are fitted on, at most.
-FIT_ROWS = 4000
+#: Different texts of each language that the likelihoods are fitted on, about.
+FIT_TEXTS = 4000
 _BUCKETS = 2**16
 #: Neighbouring letter groups repeat each other; a text weighs no more than this many of them.
 _WEIGHT = 200.0
@@ -34,10 +34,21 @@ def _letter_groups(text: str | None) -> np.ndarray:
     return (runs[data[1:-1] != 32] * np.uint32(2654435761)) >> np.uint32(16)
 
 
-def fit_likelihoods(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", fit_rows: int = FIT_ROWS) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log-likelihoods of letter groups in each, from at most ``fit_rows`` texts."""
+def fit_likelihoods(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", fit_texts: int = FIT_TEXTS) -> tuple[list[str], np.ndarray]:
+    """All languages of the labelled texts, and the log-likelihoods of letter groups in each.
+
+    A language with more than ``fit_texts`` different texts is fitted on about that many of
+    them, one with fewer on all.  Copies of a text count once.
+    """
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    sample = known.orderBy(F.xxhash64("text")).limit(fit_rows)
+    known = known.withColumn("hash", F.xxhash64("text"))
+    sizes = {r["lang"]: r["texts"] for r in known.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")).collect()}
+    if not sizes:
+        raise ValueError("no text with a language to fit on")
+    # Hashes are spread evenly, so those below a share of their range belong to that share of the texts.
+    below = {lang: int(2**63 * (2 * fit_texts / texts - 1)) for lang, texts in sizes.items() if texts > fit_texts}
+    some = reduce(Column.__and__, [(F.col("lang") != lang) | (F.col("hash") < limit) for lang, limit in below.items()], F.lit(True))
+    sample = known.where(some).groupBy("lang", "hash").agg(F.min("text").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -50,10 +61,8 @@ def fit_likelihoods(labelled: DataFrame, text_col: str = "text", lang_col: str =
     total: dict[str, np.ndarray] = {}
     for row in sample.mapInArrow(count, "lang string, counts array<bigint>").toLocalIterator():
         total[row["lang"]] = total.get(row["lang"], 0) + np.array(row["counts"])
-    if not total:
-        raise ValueError("no text with a language to fit on")
-    langs = sorted(total)
-    smoothed = np.array([total[lang] + 0.1 for lang in langs])
+    langs = sorted(sizes)
+    smoothed = np.array([total.get(lang, np.zeros(_BUCKETS)) + 0.1 for lang in langs])
     return langs, np.log(smoothed / smoothed.sum(1, keepdims=True))
 
 

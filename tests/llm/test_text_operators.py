@@ -177,6 +177,17 @@ def test_language_from_text_declaration_and_host(spark):
     assert (found[60], found[61], found[62]) == ("en", "de", "de")
 
 
+def test_rare_languages_are_found_beside_many_copies(spark):
+    # Made-up sentences; one of them has many copies.
+    english, german = "the weather is fine and the birds are singing", "das wetter ist heute gut und die kinder spielen"
+    rows = [(english, "en")] * 300 + [(f"{english} number {'abcdefghij'[i % 10] * (i // 10 + 1)}", "en") for i in range(200)] + [(german, "de")]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    langs, likelihoods = fit_likelihoods(labelled, "text", "lang", 20)
+    assert langs == ["de", "en"]
+    once = fit_likelihoods(labelled.distinct(), "text", "lang", 20)[1]
+    assert np.allclose(likelihoods, once)
+
+
 def test_wrappers_stay_flat_over_many_pages():
     # Made-up pages that differ in which blocks they have and how often.
     rng = random.Random(8)
