@@ -20,6 +20,8 @@ MARGINS = {"symbols_per_word": 0.3, "chars_per_word": 3.0, "same_word_twice": 0.
 REACH = 6.0
 #: A source with fewer documents of a language is judged by the language's limits.
 MIN_GROUP = 200
+#: Evenly spaced quantiles that stand for a source where all sources weigh alike.
+_RANKS = [(i + 0.5) / 64 for i in range(64)]
 
 
 def _repeated_words(tokens: Column) -> Column:
@@ -87,19 +89,29 @@ def learn_limits(measured: DataFrame, lang_col: str = "lang", source_col: str =
 
     Sketches are built where the rows lie and merged, so a source of any size costs one
     small sketch for each task.  A source's sketches merge again into its language's.
+
+    Every source is also held to the limits of its language with all sources weighing alike.
+    Else a large source that is mostly junk would set the limits that it is judged by.
     """
     passed = measured.where("not base_failed").select(
         F.col(f"doc.{lang_col}").alias("lang"), F.col(f"doc.{source_col}").alias("source"), *[_share(name).alias(name) for name in MARGINS]
     )
     own = materialize(passed.groupBy("lang", "source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(name).alias(name) for name in MARGINS]))
     whole = own.groupBy("lang").agg(*[F.kll_merge_agg_double(name).alias(f"all_{name}") for name in MARGINS])
-    both = own.alias("own").join(whole.alias("whole"), F.expr("own.lang <=> whole.lang"))
+    ranks = F.array(*map(F.lit, _RANKS))
+    quantiles = own.select("lang", F.explode(F.arrays_zip(*[F.kll_sketch_get_quantile_double(name, ranks).alias(name) for name in MARGINS])).alias("at"))
+    alike = quantiles.groupBy("lang").agg(*[F.kll_sketch_agg_double(f"at.{name}").alias(f"alike_{name}") for name in MARGINS])
+    both = own.alias("own").join(whole.alias("whole"), F.expr("own.lang <=> whole.lang")).join(alike.alias("alike"), F.expr("own.lang <=> alike.lang"))
 
-    def limits(name: str) -> Column:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
+    def usual(sketch: Column, name: str) -> tuple[Column, Column]:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75))
         reach = F.greatest((high - low) * REACH, F.lit(MARGINS[name]))
-        return F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(name)
+        return low - reach, high + reach
+
+    def limits(name: str) -> Column:
+        low, high = usual(F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"all_{name}")), name)
+        alike_low, alike_high = usual(F.col(f"alike_{name}"), name)
+        return F.struct(F.greatest(low, alike_low).alias("low"), F.least(high, alike_high).alias("high")).alias(name)
 
     return both.select(F.col("own.lang").alias("limit_lang"), F.col("own.source").alias("limit_source"), F.struct(*[limits(name) for name in MARGINS]).alias("limits"))
 

@@ -80,6 +80,17 @@ def test_quality_counts_and_kept_columns(docs):
     assert {r.doc_id for r in kept.collect()}.isdisjoint(range(5))
 
 
+def test_a_large_source_of_junk_does_not_set_its_own_limits(spark):
+    # Made-up texts; those of junk have three signs to a word.
+    rng = random.Random(4)
+    text = lambda sign: " ".join(rng.choice("kmnrst") + rng.choice(["alen", "iros", "utem"]) + sign for _ in range(40))
+    rows = [(i, text("###" if i % 5 < 2 else ""), "en", "large") for i in range(400)]
+    rows += [(400 + i, text(""), "en", f"small{i % 4}") for i in range(80)]
+    kept = {r.doc_id for r in keep_good(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")).collect()}
+    assert not {i for i in range(400) if i % 5 < 2} & kept
+    assert len(kept) > 300
+
+
 def test_contained_items_equals_brute_force(spark, docs):
     items = {1: _texts()[5], 2: " ".join(_texts()[5].split()[:60]), 3: None, 4: "too short"}
     found = contained_items(docs, spark.createDataFrame(list(items.items()), "item_id int, text string"))
