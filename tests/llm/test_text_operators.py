@@ -159,6 +159,15 @@ def test_page_text_without_menus(spark):
     assert any(token[0] == "(?" for token in merge_wrappers(one, two))
 
 
+def _page_texts(spark, pages):
+    return {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
+
+
+def test_icons_without_content_hide_no_text(spark):
+    pages = [(1, "http://h.example/1", "<body><article><svg class='i'/><p>One.</p><svg><path d=''/></svg><p>Two.</p></article></body>")]
+    assert _page_texts(spark, pages) == {1: "One.\n\nTwo."}
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Made-up texts; "vile" words stand for abuse and are often followed by signs.
     rng = random.Random(3)
