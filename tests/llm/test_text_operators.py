@@ -168,6 +168,13 @@ def test_icons_without_content_hide_no_text(spark):
     assert _page_texts(spark, pages) == {1: "One.\n\nTwo."}
 
 
+def test_class_names_do_not_hide_the_article(spark):
+    article = "<article class='post no-comments'><p>They fly high.</p><div class='comments'>First!</div></article>"
+    pages = [(1, "http://a.example/1", f"<body class='single has-sidebar'>{article}</body>")]
+    pages += [(2, "http://b.example/1", "<body><div class='page with-sidebar'><div class='text'><p>They fly high and far.</p></div><div class='sidebar'>Ad</div></div></body>")]
+    assert _page_texts(spark, pages) == {1: "They fly high.", 2: "They fly high and far."}
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Made-up texts; "vile" words stand for abuse and are often followed by signs.
     rng = random.Random(3)
