@@ -175,6 +175,11 @@ def test_class_names_do_not_hide_the_article(spark):
     assert _page_texts(spark, pages) == {1: "They fly high.", 2: "They fly high and far."}
 
 
+def test_lead_outside_of_the_longest_part_stays(spark):
+    page = "<body><div class='content'><h1>Kites</h1><p>A lead.</p><div class='text'><p>{}</p></div></div></body>"
+    assert _page_texts(spark, [(1, "http://h.example/1", page.format("They fly. " * 20))])[1].startswith("Kites\n\nA lead.\n\nThey fly.")
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Made-up texts; "vile" words stand for abuse and are often followed by signs.
     rng = random.Random(3)
