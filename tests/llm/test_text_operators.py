@@ -180,6 +180,15 @@ def test_lead_outside_of_the_longest_part_stays(spark):
     assert _page_texts(spark, [(1, "http://h.example/1", page.format("They fly. " * 20))])[1].startswith("Kites\n\nA lead.\n\nThey fly.")
 
 
+def test_texts_that_all_pages_of_a_host_share_are_left_out(spark):
+    page = "<body><article><h1>Title {0}</h1><div class='x1'>Read by thousands.</div><p>Text {0}.</p>{1}<p>Write to us.</p></article></body>"
+    pages = [(i, f"http://h.example/{i}", page.format(i, f"<p>More {i}.</p>" * (i % 3))) for i in range(9)]
+    copies = [(i, f"http://copies.example/{i}", page.format(0, "")) for i in range(10, 15)]
+    texts = _page_texts(spark, pages + copies)
+    assert all(texts[i] == "\n\n".join([f"Title {i}", f"Text {i}.", *[f"More {i}."] * (i % 3)]) for i in range(9))
+    assert texts[10] == "Title 0\n\nRead by thousands.\n\nText 0.\n\nWrite to us."
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Made-up texts; "vile" words stand for abuse and are often followed by signs.
     rng = random.Random(3)
