@@ -1,13 +1,19 @@
-"""Personal data in documents, by labelers that vote and whose reliability is estimated."""
+"""Personal data in documents.
+
+Labelers vote on each span and their reliability is estimated.  The chances that follow are
+the labels on which a classifier of the span and the words around it is trained.
+"""
 
 from __future__ import annotations
 
 from math import exp, log
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.expressions import listed, spans
+from fleetlake.llm.expressions import bind, listed, spans
 from fleetlake.llm.storage import materialize
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -36,8 +42,10 @@ _DOMAINS = r"(?i)\.(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu|at|ch|it|nl|be|
 _ISSUERS = r"^[3-6]"
 _RESERVED = r"^0*(?:0|10|127|22[4-9]|2[3-5][0-9])\.|^192\.168\.|^169\.254\."
 
-_FOUND = "array<struct<rank:int,start:int,kind:string,end:int,strict:boolean,listed:boolean,cued:boolean>>"
+_FOUND = "array<struct<rank:int,start:int,kind:string,end:int,strict:boolean,listed:boolean,cued:boolean,features:array<int>>>"
 _LABELERS = ["strict", "listed", "cued"]
+#: Features of a span are dealt into so many numbers.
+_FEATURES = 512
 
 
 def _digits(value: Column) -> Column:
@@ -53,15 +61,30 @@ def _luhn(value: Column) -> Column:
     return total % 10 == 0
 
 
+def _plain(value: Column) -> Column:
+    """An email address with its signs in place of the words for them."""
+    return F.regexp_replace(F.regexp_replace(value, r" ?[\[(]at[\])] ?", "@"), r" ?[\[(]dot[\])] ?", ".")
+
+
+def _features(kind: str, value: Column, before: Column, after: Column, in_list: Column, cued: Column) -> Column:
+    """Numbers of what a classifier knows of a span: its votes, its form, and the words around it."""
+    form = F.substring_index(value, ".", -1) if kind == "email" else F.length(_digits(value)).cast("string")
+    known = F.array(F.lit("kind"), F.concat(F.lit("form "), F.lower(form)), F.concat(F.lit("listed "), in_list.cast("string")), F.concat(F.lit("cued "), cued.cast("string")))
+    near = F.filter(F.split(F.lower(F.concat_ws(" ", before, after)), r"[^\p{L}]+"), lambda word: word != "")
+    return F.array_distinct(F.transform(F.concat(known, near), lambda x: F.pmod(F.xxhash64(F.lit(kind), x), F.lit(_FEATURES)).cast("int")))
+
+
 def _found(text: Column) -> Column:
     """Candidate spans by kind and start, with the votes of the labelers."""
 
     def vote(kind: str, matches: Column, strict: bool, known: Column | None = None) -> Column:
         def row(s: Column) -> Column:
             near = F.substring(text, F.greatest(s["start"] - _CONTEXT_CHARS, F.lit(0)) + 1, F.least(s["start"], F.lit(_CONTEXT_CHARS)))
-            value = s["value"]
+            after = F.substring(text, s["end"] + 1, F.lit(_CONTEXT_CHARS // 2))
+            value = _plain(s["value"]) if kind == "email" else s["value"]
+            cued = near.rlike(_CUES[kind])
             in_list = {"email": value.rlike(_DOMAINS), "ip": ~value.rlike(_RESERVED), "card": value.rlike(_ISSUERS), "phone": _digits(value).rlike("^[1-9]")}[kind]
-            return F.struct(F.lit(KINDS.index(kind)).alias("rank"), s["start"], F.lit(kind).alias("kind"), s["end"], F.lit(strict).alias("strict"), in_list.alias("listed"), near.rlike(_CUES[kind]).alias("cued"))
+            return F.struct(F.lit(KINDS.index(kind)).alias("rank"), s["start"], F.lit(kind).alias("kind"), s["end"], F.lit(strict).alias("strict"), in_list.alias("listed"), cued.alias("cued"), _features(kind, value, near, after, in_list, cued))
 
         return F.transform(matches, row).cast(_FOUND)
 
@@ -80,34 +103,49 @@ def fit_labelers(patterns: dict[tuple[str, tuple[bool, ...]], int], rounds: int
 
     Expectation-maximisation: from the labelers' reliabilities follow the chances of each
     pattern, and from those the reliabilities, as rates of votes for true and false spans.
-    A few imagined votes of fair labelers keep rates from 0 and 1.  The rates then are the
-    weights of a linear classifier of the votes, also for patterns that never occurred.
+    The first vote tells whether a span is well-formed.  Such spans and others have shares
+    of true ones of their own, so that rare forms aren't held to be false for being rare.
+    A few imagined votes of fair labelers keep rates from 0 and 1.
     """
     chances = {}
     for kind in {k for k, _ in patterns}:
         votes = {v: n for (k, v), n in patterns.items() if k == kind}
         size = len(next(iter(votes)))
-        yes, no, prior = [0.8] * size, [0.3] * size, 0.5
-        yes[0], no[0] = 0.95, 0.02
+        yes, no, share = [0.8] * (size - 1), [0.3] * (size - 1), {True: 0.95, False: 0.5}
 
         def chance(vote: tuple[bool, ...]) -> float:
-            odds = log(prior / (1 - prior)) + sum(log(y / n) if v else log((1 - y) / (1 - n)) for v, y, n in zip(vote, yes, no, strict=True))
+            prior = share[vote[0]]
+            odds = log(prior / (1 - prior)) + sum(log(y / n) if v else log((1 - y) / (1 - n)) for v, y, n in zip(vote[1:], yes, no, strict=True))
             return 1 / (1 + exp(-max(-500.0, min(500.0, odds))))
 
         for _ in range(rounds):
             weight = {v: n * chance(v) for v, n in votes.items()}
             true, all_ = sum(weight.values()), sum(votes.values())
-            first_yes, first_no = list(yes), list(no)
-            yes = [(sum(w for v, w in weight.items() if v[i]) + 8 * p) / (true + 10) for i, p in enumerate([1.0] + [0.8] * (size - 1))]
-            no = [(sum(votes[v] - w for v, w in weight.items() if v[i]) + 8 * p + 0.2) / (all_ - true + 10) for i, p in enumerate([0.0] + [0.3] * (size - 1))]
-            prior = (true + 5) / (all_ + 10)
-            if max(abs(a - b) for a, b in zip(yes + no, first_yes + first_no, strict=True)) < 1e-9:
+            before = [*yes, *no, *share.values()]
+            yes = [(sum(w for v, w in weight.items() if v[i]) + 8) / (true + 10) for i in range(1, size)]
+            no = [(sum(votes[v] - w for v, w in weight.items() if v[i]) + 3) / (all_ - true + 10) for i in range(1, size)]
+            for form, usual in ((True, 0.95), (False, 0.5)):
+                share[form] = (sum(w for v, w in weight.items() if v[0] == form) + 10 * usual) / (sum(n for v, n in votes.items() if v[0] == form) + 10)
+            if max(abs(a - b) for a, b in zip([*yes, *no, *share.values()], before, strict=True)) < 1e-9:
                 break
         every = [tuple(bool(i >> k & 1) for k in range(size)) for i in range(2**size)]
         chances |= {(kind, v): chance(v) for v in every}
     return chances
 
 
+def fit_classifier(found: DataFrame, chances: dict[tuple[str, tuple[bool, ...]], float]) -> tuple[float, list[float]]:
+    """Intercept and weights of a logistic regression of all spans ``s``, with the estimated chances as labels."""
+    key = lambda kind, votes: F.concat_ws(" ", kind, *[vote.cast("string") for vote in votes])
+    known = F.create_map(*[x for (kind, votes), chance in chances.items() for x in (key(F.lit(kind), map(F.lit, votes)), F.lit(chance))])
+    chance = known[key(F.col("s.kind"), [F.col(f"s.{name}") for name in _LABELERS])]
+    vector = F.transform(F.sequence(F.lit(0), F.lit(_FEATURES - 1)), lambda i: F.array_contains("s.features", i).cast("double"))
+    # A span counts as true by its chance, and as false by the rest.
+    both = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), chance.alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - chance).alias("weight"))))
+    rows = found.select("s", both.alias("as")).select(array_to_vector(vector).alias("features"), "as.label", "as.weight")
+    model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=30).fit(rows)
+    return float(model.intercept), [float(x) for x in model.coefficients.toArray()]
+
+
 def find_personal_data(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Each row of ``docs`` as ``doc`` (the columns in ``keep``, or all), with ``found`` spans.
 
@@ -117,19 +155,21 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", keep: list[str]
     they don't overlap a well-formed one.  A missing text has none.  Repeated rows give
     repeated results; an empty table gives an empty one.
     """
-    rows = materialize(docs.select(F.struct(*(keep or docs.columns)).alias("doc"), _found(F.coalesce(F.col(text_col), F.lit(""))).alias("found")))
-    # Four kinds and eight patterns of votes: at most 32 rows.
-    counts = rows.select(F.explode("found").alias("s")).groupBy("s.kind", *[f"s.{name}" for name in _LABELERS]).count().collect()
-    chances = fit_labelers({(r["kind"], tuple(r[name] for name in _LABELERS)): r["count"] for r in counts})
-    likely = [F.lit(f"{kind}{votes[1]}{votes[2]}".lower()) for (kind, votes), chance in chances.items() if chance >= 0.5 and not votes[0]]
-    accepted = F.array(*likely).cast("array<string>")
-    strict = F.filter("found", lambda s: s["strict"])
+    def apart(found: Column) -> Column:
+        strict = F.filter(found, lambda s: s["strict"])
+        return F.filter(found, lambda s: s["strict"] | ~F.exists(strict, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"])))
 
-    def counts_too(s: Column) -> Column:
-        overlaps = F.exists(strict, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"]))
-        return s["strict"] | (F.array_contains(accepted, F.concat(s["kind"], s["listed"].cast("string"), s["cued"].cast("string"))) & ~overlaps)
-
-    return rows.select("doc", F.filter("found", counts_too).alias("found"))
+    rows = materialize(docs.select(F.struct(*(keep or docs.columns)).alias("doc"), bind(_found(F.coalesce(F.col(text_col), F.lit(""))), apart).alias("found")))
+    spans_found = rows.select(F.explode("found").alias("s"))
+    # Four kinds and eight patterns of votes: at most 32 rows.
+    counts = spans_found.groupBy("s.kind", *[f"s.{name}" for name in _LABELERS]).count().collect()
+    likely = lambda s: F.lit(False)
+    if not all(r["strict"] for r in counts):
+        chances = fit_labelers({(r["kind"], tuple(r[name] for name in _LABELERS)): r["count"] for r in counts})
+        intercept, weights = fit_classifier(spans_found, chances)
+        weight = F.array(*map(F.lit, weights))
+        likely = lambda s: F.aggregate(s["features"], F.lit(intercept), lambda total, i: total + F.get(weight, i)) >= 0
+    return rows.select("doc", F.transform(F.filter("found", lambda s: s["strict"] | likely(s)), lambda s: s.dropFields("features")).alias("found"))
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

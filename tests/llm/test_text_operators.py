@@ -120,6 +120,14 @@ def test_personal_data_votes(spark):
     assert chances["phone", (True, True, True)] > 0.9 > 0.1 > chances["phone", (False, False, False)]
 
 
+def test_disguised_addresses_are_personal_data(spark):
+    # Invented addresses.
+    rows = [(i, f"please write to ann{i}@mail.example.com for more") for i in range(200)]
+    rows += [(200 + i, f"please write to bob{i} [at] mail [dot] com for more") for i in range(5)]
+    found = {r.doc.doc_id: len(r.found) for r in find_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert found == dict.fromkeys(range(205), 1)
+
+
 def test_packing_loses_nothing_and_leaves_no_gaps(docs):
     rows = sorted(pack_documents(docs).collect(), key=lambda r: (r.sequence_id, r.offset))
     at = Counter()
