@@ -23,10 +23,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def different_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near copies."""
-    groups = similar_documents(docs)
-    copies = materialize(groups.where("doc_id != component_id").select("doc_id").distinct())
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document, that of the smallest id, of each group of near copies.
+
+    Rows are told apart by a number of their own, as ids can be missing or repeated.
+    """
+    numbered = materialize(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")))
+    groups = similar_documents(numbered.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
+    first = numbered.select("row", order.alias("order")).join(groups, "row").groupBy("component_id").agg(F.min("order").alias("order"))
+    return numbered.join(materialize(first.select("order.row")), "row", "left_semi").select("doc.*")
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

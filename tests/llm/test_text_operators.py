@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import different_documents
 from fleetlake.llm.decontamination import contained_items
 from fleetlake.llm.html_extraction import extract_text, merge_wrappers, page_markup
 from fleetlake.llm.language import fit_likelihoods, identify
@@ -68,6 +69,14 @@ def test_similar_documents_equals_all_pairs(docs):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    # Made-up texts; ids are repeated or missing.
+    one, two, three = ("one two three four five six", "red green blue black white grey", "do re mi fa so la")
+    rows = [(1, one), (1, one), (1, two), (2, one), (None, three), (None, three)]
+    kept = different_documents(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(three, None), (one, 1), (two, 1)]
+
+
 def test_quality_counts_and_kept_columns(docs):
     rows = measure(docs).select("doc.doc_id", "measures.*").collect()
     for r in rows:
