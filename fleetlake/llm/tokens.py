@@ -69,6 +69,18 @@ class WordwiseEncoder:
             for head, parts in split:
                 yield (self._whole(head).tobytes() if head else b"") + b"".join(map(self._ids.__getitem__, parts))
 
+    @functools.cached_property
+    def _bytes(self) -> list[bytes]:
+        """What each id stands for.  The byte-level alphabet writes printable Latin-1 characters as they are, the other bytes as letters from U+0100 on."""
+        plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        others = [byte for byte in range(256) if byte not in plain]
+        alphabet = {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(others)}
+        return [bytes(alphabet[c] for c in self._tokenizer.id_to_token(i)) for i in range(self.size)]
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that was encoded to these ids."""
+        return b"".join(map(self._bytes.__getitem__, ids.tolist())).decode()
+
     @staticmethod
     def _parts(text: str | None) -> tuple[str, list[str]]:
         """What stands before the first blank, or the whole text if it can't be cut, and the parts."""
