@@ -122,8 +122,9 @@ def format_conversations(conversations: DataFrame, vocabulary: str | None = None
 
     A sequence repeats the turns above its first conversation, so that it can be used alone.
     Missing roles and texts count as empty ones, turns without a number come first, and turns
-    that share a number follow each other by role and text; repeated rows are repeated turns.  Rows without a ``conv_id`` form one conversation.  Other columns are ignored,
-    and an empty table gives no sequence.
+    that share a number follow each other by role and text; repeated rows are repeated turns.
+    Rows without a ``conv_id`` form one conversation.  Other columns are ignored, and an empty
+    table gives no sequence.
     """
     vocabulary = vocabulary or default_vocabulary()
     rows = conversations.select("conv_id", "turn", *[F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text")])
