@@ -15,9 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.llm.batches import text_slices
 from fleetlake.llm.components import connected_components
 from fleetlake.llm.storage import materialize
 from fleetlake.llm.words import mix, shingle_sets
@@ -26,10 +27,13 @@ from fleetlake.llm.words import mix, shingle_sets
 #: counts, a cell is equal with a chance of over 0.37, so that fewer than one in 10**9
 #: links go unseen.
 CELLS = 48
+#: Documents that a group of near copies is compared with first, about.
+ORDERS = 16
 SKETCH_WORDS = 8
 #: Shingles that a bit sketch covers, at most on average; more would blur it.
-SKETCHED = 450
+SKETCHED = 725
 _BITS = 64 * SKETCH_WORDS
+_TEXT_BYTES = 8_000_000
 #: Up to this many ids (8 bytes each) go to all executors, which saves a shuffle of the texts.
 BROADCAST_IDS = 2_000_000
 
@@ -56,39 +60,51 @@ def _fold(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     return cell[first], np.bitwise_xor.reduceat(hashes[:used], first)
 
 
-def _sketch(hashes: np.ndarray, band: int, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Join keys, bit sketch and the number of shingles in it, of a set in a size band."""
+def _covered(band: int) -> float:
+    """The part of a band's shingles that bit sketches cover."""
+    return min(1.0, SKETCHED / 2 ** ((band + 1) / 2))
+
+
+def _sketch(hashes: np.ndarray, band: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Join keys and bit sketch of a set in a size band."""
     cells = _cells_of_band(band, percent)
-    share = min(1.0, SKETCHED / 2 ** ((band + 1) / 2))
     keys = []
     # Few cells for small sets: cut the hash range anew until there are enough.
     for turn in range(-(-CELLS // cells)):
         cell, parity = _fold(np.sort(mix(hashes + np.uint64(turn))) if turn else hashes, cells)
         keys.append(mix(parity + mix(cell + np.uint64(turn << 16 | band << 32))))
+    share = _covered(band)
     sampled = hashes if share == 1 else hashes[: np.searchsorted(hashes, np.uint64(2**64 * share))]
     bits = np.bincount((sampled & np.uint64(_BITS - 1)).astype(np.int64), minlength=_BITS) & 1
-    return np.concatenate(keys), np.packbits(bits.astype(np.uint8)).view(np.int64), len(sampled)
+    return np.concatenate(keys), np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
-_SKETCHES = "id bigint, n_shingles bigint, set_low bigint, set_high bigint, bands array<struct<band:int,keys:array<bigint>,bits:array<bigint>,sampled:int>>"
+_SKETCHES = "id bigint, n_shingles bigint, set_low bigint, set_high bigint, bands array<struct<band:int,keys:array<bigint>,bits:array<bigint>>>"
 
 
-def _sketches(size: int, percent: int):
-    kind = pa.list_(pa.struct([("band", pa.int32()), ("keys", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64())), ("sampled", pa.int32())]))
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, parts)])
+    values = np.concatenate(parts).view(np.int64) if parts else np.empty(0, np.int64)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+
 
+def _sketches(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
+        for batch in text_slices(batches, _TEXT_BYTES):
+            sets, ends, bands, keys, bits = [], [0], [], [], []
             for hashes in shingle_sets(batch["text"].to_pylist(), size):
-                bands = []
                 for band in _bands(len(hashes), percent) if len(hashes) else ():
-                    keys, bits, sampled = _sketch(hashes, band, percent)
-                    bands.append({"band": band, "keys": keys.view(np.int64), "bits": bits, "sampled": sampled})
-                low = np.bitwise_xor.reduce(hashes) if len(hashes) else np.uint64(0)
-                rows.append((len(hashes), int(low.view(np.int64)), int(np.sum(mix(hashes), dtype=np.uint64).view(np.int64)), bands))
-            n, low, high, bands = zip(*rows, strict=True) if rows else ((), (), (), ())
+                    of_band = _sketch(hashes, band, percent)
+                    bands.append(band)
+                    keys.append(of_band[0])
+                    bits.append(of_band[1])
+                ends.append(len(bands))
+                low = int(np.bitwise_xor.reduce(hashes).view(np.int64)) if len(hashes) else 0
+                sets.append((len(hashes), low, int(np.sum(mix(hashes), dtype=np.uint64).view(np.int64))))
+            banded = pa.StructArray.from_arrays([pa.array(bands, pa.int32()), _lists(keys), _lists(bits)], ["band", "keys", "bits"])
+            columns = [pa.array(column, pa.int64()) for column in zip(*sets, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(n, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array(bands, kind)],
+                [batch["id"], *columns, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), banded)],
                 names=["id", "n_shingles", "set_low", "set_high", "bands"],
             )
 
@@ -97,24 +113,24 @@ def _sketches(size: int, percent: int):
 
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [hashes.view(np.int64) for hashes in shingle_sets(batch["text"].to_pylist(), size)]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
+        for batch in text_slices(batches, _TEXT_BYTES):
+            yield pa.RecordBatch.from_arrays([batch["id"], _lists(list(shingle_sets(batch["text"].to_pylist(), size)))], names=["id", "shingles"])
 
     return run
 
 
 def _may_be_similar(percent: int) -> Column:
-    """Whether sizes and bit sketches of rows l and r leave room for enough similarity."""
+    """Whether sizes and bit sketches of rows l and r, of one band, leave room for enough similarity."""
     distance = sum((F.bit_count(F.col("l.bits")[i].bitwiseXOR(F.col("r.bits")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
-    share = (100 - percent) / (100 + percent)
-    expected = (F.col("l.sampled") + F.col("r.sampled")) * share
-    whole = (F.col("l.sampled") == F.col("l.n")) & (F.col("r.sampled") == F.col("r.n"))
-    # Of sampled sets, the part that differs varies; six deviations are allowed for.
-    return (
-        (F.least("l.n", "r.n") * 100 >= F.greatest("l.n", "r.n") * percent)
-        & (distance <= F.when(whole, expected).otherwise(expected + 6 * F.sqrt(expected) + 6))
-    )
+    whole = F.pow(F.lit(2.0), (F.col("l.band") + 1) / 2) <= SKETCHED
+    sizes = F.col("l.n") + F.col("r.n")
+    allowed = sizes * (100 - percent) / (100 + percent)
+    # A sketch of the whole sets never differs in more bits than the sets in shingles.  Of a sample
+    # this holds on average only, and shingles that meet in a bit cancel out: six deviations are allowed for.
+    sampled = allowed * SKETCHED / F.pow(F.lit(2.0), (F.col("l.band") + 1) / 2)
+    odd = (1 - F.exp(-2 * sampled / _BITS)) / 2
+    most = F.when(whole, allowed).otherwise(_BITS * odd + 6 * F.sqrt(_BITS * odd * (1 - odd)) + 1)
+    return (F.least("l.n", "r.n") * 100 >= F.greatest("l.n", "r.n") * percent) & (distance <= most)
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -125,7 +141,7 @@ def _verified(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> Da
     sets = materialize(texts.join(wanted, "id").mapInArrow(_sets(size), "id bigint, shingles array<bigint>"))
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     common = F.size(F.array_intersect("left", "right"))
-    return both.where(common * 100 >= (F.size("left") + F.size("right") - common) * percent).select("a", "b")
+    return both.where(common * 100 >= (F.size("left") + F.size("right") - common) * percent).select(*pairs.columns)
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -150,32 +166,37 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     nodes = sketches.join(sets.select(F.col("node").alias("id"), "set_low", "set_high", "n_shingles"), ["id", "set_low", "set_high", "n_shingles"])
     banded = nodes.select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band")).select("id", "n", "band.*")
     keys = banded.select(F.explode("keys").alias("key"), "id", "band")
-    of_key = Window.partitionBy("key")
-    shared = keys.select("*", F.min("id").over(of_key).alias("low"), F.max("id").over(of_key).alias("high")).where("low < high")
-    bits = banded.select("id", "band", F.struct("id", "n", "sampled", "bits").alias("node"))
-    met = materialize(shared.join(bits, ["id", "band"]).select("key", "node"))
-
-    # First compare each cell's documents with one of them, another one for each cell.
-    # That already joins up most large groups of near copies without listing their pairs.
-    pivots = met.groupBy("key").agg(F.min_by("node", F.xxhash64("node.id", "key")).alias("r"))
-    near = met.select("key", F.col("node").alias("l")).join(pivots, "key").where("l.id != r.id").where(_may_be_similar(percent))
+    sketch_of = banded.select("id", "band", "n", "bits", F.slice("keys", 1, 8).alias("first_keys"))
+
+    # First compare each cell's documents with one of them.  It is the first in one of a few orders
+    # that all cells share, so that a group of near copies meets the same few documents everywhere.
+    order = F.xxhash64(F.pmod("key", F.lit(ORDERS)))
+    first = F.min(F.col("id").bitwiseXOR(order)).bitwiseXOR(order)
+    shared = keys.groupBy("key").agg(first.alias("pivot"), F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    met = materialize(keys.join(shared.select("key", "pivot"), "key"))
+    with_first = met.where("id != pivot").select("id", "pivot", "band").distinct()
+    left, right = (sketch_of.select(F.col("id").alias(name), "band", F.struct("id", "n", "band", "bits").alias(side)) for name, side in (("id", "l"), ("pivot", "r")))
+    near = with_first.join(left, ["id", "band"]).join(right, ["pivot", "band"]).where(_may_be_similar(percent))
     pair = [F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")]
-    links = materialize(_verified(texts, materialize(near.select(*pair).distinct()), shingle_words, percent))
-    groups = connected_components(links)
+    compared = materialize(near.select(*pair).distinct())
+    groups = connected_components(_verified(texts, compared, shingle_words, percent))
 
-    # Then compare all those that meet in a cell but aren't yet in one group.
-    member = groups.select(F.col("node").alias("member"), "component")
-    grouped = met.join(member, F.col("node.id") == F.col("member"), "left").select("key", "node", F.coalesce("component", "node.id").alias("component"))
+    # Then compare all those that meet in a cell but aren't yet in one group.  Near copies meet in
+    # nearly every cell; those that share one of their first cells are compared there only.
+    grouped = met.join(groups.withColumnRenamed("node", "id"), "id", "left").select("key", "id", "band", F.coalesce("component", "id").alias("component"))
     mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    open_ = materialize(grouped.join(mixed, "key"))
+    open_ = materialize(grouped.join(mixed, "key").join(sketch_of, ["id", "band"]).select("key", "component", F.struct("id", "n", "band", "bits", "first_keys").alias("node")))
     left = open_.select("key", F.col("node").alias("l"), F.col("component").alias("lc"))
     right = open_.select("key", F.col("node").alias("r"), F.col("component").alias("rc"))
-    rest = left.join(right, "key").where("lc < rc").where(_may_be_similar(percent)).select(*pair).distinct()
-    rest = materialize(rest.join(materialize(near.select(*pair).distinct()), ["a", "b"], "left_anti"))
-    more = _verified(texts, rest, shingle_words, percent)
-    groups = connected_components(links.unionByName(more))
-
-    component = sets.join(groups, "node", "left").select("set_low", "set_high", "n_shingles", F.coalesce("component", "node").alias("component_id"))
+    in_common = F.array_intersect("l.first_keys", "r.first_keys")
+    once = (F.size(in_common) == 0) | (F.get(in_common, F.lit(0)) == F.col("key"))
+    rest = left.join(right, "key").where("lc < rc").where(_may_be_similar(percent) & once).select(*pair, "lc", "rc").distinct()
+    rest = materialize(rest.join(compared, ["a", "b"], "left_anti"))
+    more = _verified(texts, rest, shingle_words, percent).select(F.col("lc").alias("a"), F.col("rc").alias("b"))
+    merged = connected_components(more).toDF("component", "merged")
+
+    component = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).join(merged, "component", "left")
+    component = component.select("set_low", "set_high", "n_shingles", F.coalesce("merged", "component").alias("component_id"))
     return sketches.join(component, ["set_low", "set_high", "n_shingles"], "left").select(
         F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")
     )

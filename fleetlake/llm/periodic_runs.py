@@ -15,10 +15,11 @@ from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.llm.batches import text_slices
+
 #: A run has at least this many words, and its period at least this many times.
 LEAST_WORDS = 6
 LEAST_TIMES = 4
@@ -209,7 +210,7 @@ _RUN = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.i
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (part for whole in batches for part in _slices(whole)):
+    for batch in text_slices(batches, _TEXT_BYTES):
         texts = [(text or b"").split() for text in batch["text"].cast(pa.binary()).to_pylist()]
         sizes = np.array([len(words) for words in texts], np.int64)
         first = np.cumsum(sizes) - sizes
@@ -230,14 +231,6 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about ``_TEXT_BYTES`` of text each; texts stay whole."""
-    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes) // _TEXT_BYTES
-    bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
-    return (batch.slice(a, b - a) for a, b in zip(bounds[:-1], bounds[1:], strict=True) if b > a)
-
-
 def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find where texts repeat themselves over and over, and what they say without that.
 

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlake.llm.batches import text_slices
 from fleetlake.llm.storage import materialize
 
 #: Documents of a language that a term has to occur in.
@@ -35,16 +36,9 @@ _TEXT_BYTES = 16_000_000
 _CELLS = 2_000_000
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about ``_TEXT_BYTES`` of text each."""
-    part = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False)) // _TEXT_BYTES
-    bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
-    return (batch.slice(a, b - a) for a, b in zip(bounds[:-1], bounds[1:], strict=True) if b > a)
-
-
 def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each chunk in a (lang, source), the number of its documents, the first and the last."""
-    for batch in (part for whole in batches for part in _slices(whole)):
+    for batch in text_slices(batches, _TEXT_BYTES):
         chunks = pc.ascii_split_whitespace(pc.ascii_lower(batch["text"]))
         words = pc.list_flatten(chunks).dictionary_encode()
         size = max(1, len(words.dictionary))
