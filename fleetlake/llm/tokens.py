@@ -21,6 +21,8 @@ _TEXTS_AT_ONCE = 64
 
 #: White space that has to be seen as a whole: a blank amid or at the end of other white space.
 _JOINED_SPACE = re.compile(r"\s (?:\s|$)")
+#: Signs that never share a token with a letter or digit before them.
+_SIGNS = "!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
 
 
 def default_vocabulary() -> str:
@@ -38,24 +40,39 @@ class WordwiseEncoder:
 
     def __init__(self, vocabulary: str):
         self._tokenizer = Tokenizer.from_file(vocabulary)
-        self._tokenizer.encode_special_tokens = True
+        # Special tokens may hold blanks and signs, so texts with one are never cut.
+        special = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._uncut = re.compile("|".join([_JOINED_SPACE.pattern, "\0", *special]))
         self.size = self._tokenizer.get_vocab_size()
         # The byte-level alphabet writes a blank as this letter.
         self._opens_word = np.array([(self._tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(self.size)])
         self._ids: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn(self, parts: list[str]) -> None:
-        """Remember the ids of parts that start with their only blank, from one call for all."""
-        ids = self._whole("".join(parts))
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, parts: set[str]) -> None:
+        """Remember the ids of parts that start with their only blank; signs at the end are looked up apart."""
+        cut = {}
+        for part in parts:
+            word = part.rstrip(_SIGNS)
+            if len(word) < len(part) and word[-1].isalnum():
+                cut[part] = word, part[len(word) :]
+        words = parts.difference(cut).union(word for word, _ in cut.values()).difference(self._ids)
+        self._learn_words(list(words))
+        for signs in {signs for _, signs in cut.values()}.difference(self._ids):
+            self._ids[signs] = self._whole(signs).tobytes()
+        self._ids.update((part, self._ids[word] + self._ids[signs]) for part, (word, signs) in cut.items())
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode words in one call for all."""
+        ids = self._whole("".join(words))
         starts = np.flatnonzero(self._opens_word[ids])
-        if len(starts) != len(parts):
-            self._ids.update((part, self._whole(part).tobytes()) for part in parts)
+        if len(starts) != len(words):
+            self._ids.update((word, self._whole(word).tobytes()) for word in words)
             return
         data, bounds = ids.tobytes(), (np.append(starts, len(ids)) * 4).tolist()
-        self._ids.update(zip(parts, [data[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)], strict=True))
+        self._ids.update(zip(words, [data[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)], strict=True))
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for a missing text."""
@@ -65,7 +82,7 @@ class WordwiseEncoder:
                 self._ids.clear()
             new = set(itertools.chain.from_iterable(parts for _, parts in split)).difference(self._ids)
             if new:
-                self._learn(list(new))
+                self._learn(new)
             for head, parts in split:
                 yield (self._whole(head).tobytes() if head else b"") + b"".join(map(self._ids.__getitem__, parts))
 
@@ -81,10 +98,9 @@ class WordwiseEncoder:
         """The text that was encoded to these ids."""
         return b"".join(map(self._bytes.__getitem__, ids.tolist())).decode()
 
-    @staticmethod
-    def _parts(text: str | None) -> tuple[str, list[str]]:
+    def _parts(self, text: str | None) -> tuple[str, list[str]]:
         """What stands before the first blank, or the whole text if it can't be cut, and the parts."""
-        if not text or _JOINED_SPACE.search(text) or "\0" in text:
+        if not text or self._uncut.search(text):
             return text or "", []
         head, *parts = text.replace(" ", "\0 ").split("\0")
         return head, parts
