@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.plans import (dimensions, facts, ingest, quality, reports, sessions as sess, staging,
-                            validation)
+from fleetlake.plans import (dimensions, facts, ingest, quality, repair, reports, sessions as sess, staging,
+                            usage, validation)
 from fleetlake.plans.warehouse import (ALL_TABLES, DIM_OPERATING_PERIOD, DIM_VEHICLE, FACT_DEREGISTRATION,
                                        FACT_REGISTRATION, FACT_VEHICLE_LOCATION, INCREMENTAL_TABLES, PARSED,
                                        SESSIONS, Warehouse, compare_multisets, table_name)
@@ -174,6 +174,36 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_unique(fact_vehicle_location(spark, tables_dir), "vehicle_location_key")
 
 
+# -- reports on the fleet's use ----------------------------------------------
+
+def period_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours of each day outside every operating period, with the registrations in them."""
+    events = staged_events(spark, tables_dir)
+    return usage.period_coverage_gaps(sess.sessions(events), dimensions.dim_operating_period(events))
+
+
+def organization_daily_usage(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Vehicle-hours that each organization had registered per day, and those within operating periods."""
+    events = staged_events(spark, tables_dir)
+    return usage.organization_daily_usage(sess.sessions(events), dimensions.dim_operating_period(events), as_of)
+
+
+def session_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kilometres travelled in each closed session."""
+    events = staged_events(spark, tables_dir)
+    return usage.session_distance(events, sess.sessions(events))
+
+
+def vehicle_organization_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The organization of each vehicle at any past time."""
+    return usage.vehicle_organization_history(sessions(spark, tables_dir))
+
+
+def fleet_heatmap(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Where vehicles in service are, hour by hour."""
+    return usage.fleet_heatmap(fact_vehicle_location(spark, tables_dir, as_of))
+
+
 # -- jobs that write the warehouse -----------------------------------------
 
 BATCH_SPLIT_DATE = "2025-04-16"
@@ -286,6 +316,13 @@ def incremental_drift(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
     return out
 
 
+def repair_warehouse(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                     split_date: str = BATCH_SPLIT_DATE) -> DataFrame:
+    """Repair a warehouse that was loaded incrementally; rows removed, added and held per table."""
+    wh = _first_batch_then_all(spark, tables_dir, "repair", as_of, split_date)
+    return repair.repair_warehouse(wh, lake(spark, tables_dir), as_of)
+
+
 def _built(spark: SparkSession, tables_dir: str, label: str, as_of: str) -> Warehouse:
     wh = _warehouse(spark, label)
     wh.refresh(lake(spark, tables_dir), as_of, full_refresh=True)
@@ -337,9 +374,14 @@ def warehouse_daily_replay(spark: SparkSession, tables_dir: str, as_of: str = DE
 # -- raw-data checks and the load schedule ---------------------------------
 
 def validate_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw event lines that would fail parsing or the staging not-null checks, with the rule."""
-    return validation.validate_raw_events(read_source(spark, tables_dir, "vehicle_events"),
-                                          ["file_name", "line_no"])
+    """Raw event lines that would fail parsing or the staging not-null checks, with the rule.
+
+    They are set aside as a whole in a quarantine table, from which they are reported.
+    """
+    landed = read_source(spark, tables_dir, "vehicle_events")
+    store = TableStore(spark, new_run_dir(spark, "validation"))
+    store.replace("raw/quarantined_events", validation.validate_raw_events(landed, landed.columns))
+    return store.read("raw/quarantined_events").select("file_name", "line_no", "rule")
 
 
 def payload_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:

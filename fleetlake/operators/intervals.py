@@ -31,6 +31,12 @@ def explode_buckets(intervals: DataFrame, lo: str, hi: str, unit: str = "day") -
         BUCKET, F.explode(F.sequence(F.date_trunc(unit, F.col(lo)), F.date_trunc(unit, F.col(hi)), step)))
 
 
+def split_at_midnight(intervals: DataFrame, lo: str, hi: str) -> DataFrame:
+    """One row per interval and ``day`` (its midnight) that it touches, with ``lo`` and ``hi`` cut to that day."""
+    days = explode_buckets(intervals, lo, hi).withColumnRenamed(BUCKET, "day")
+    return days.withColumns({lo: F.greatest(lo, "day"), hi: F.least(F.col(hi), F.col("day") + F.expr("INTERVAL 1 DAY"))})
+
+
 def range_join(points: DataFrame, intervals: DataFrame, point_time: str, lo: str, hi: str,
                how: str = "inner", keys: Sequence[tuple[str, str]] = (), unit: str = "day",
                broadcast_rows: int | None = None) -> DataFrame:

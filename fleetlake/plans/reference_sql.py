@@ -202,3 +202,77 @@ FROM landing_files f LEFT JOIN last l ON l.day = CAST(substr(f.file_name, 1, 10)
 WHERE l.last_run_at IS NULL OR l.last_run_at < f.landed_at"""
 
 CHECK_NOT_NULL = _with(*_ALL) + "SELECT * FROM fact_registration WHERE operating_period_key IS NULL"
+
+_USABLE = """usable AS (
+  SELECT DISTINCT operating_period_start_time AS s, operating_period_finish_time AS f FROM periods
+  WHERE operating_period_start_time <= operating_period_finish_time
+)"""
+
+
+def _gaps(last_day: str) -> str:
+    """Stretches between neighbouring period bounds and midnights that lie in no period."""
+    return f"""days AS (
+  SELECT unnest(generate_series(date_trunc('day', min(register_event_at)), {last_day}, INTERVAL 1 DAY)) AS day FROM sessions
+),
+bounds AS (
+  SELECT day, day AS b FROM days UNION SELECT day, day + INTERVAL 1 DAY FROM days
+  UNION SELECT day, s FROM days JOIN usable ON s BETWEEN day AND day + INTERVAL 1 DAY
+  UNION SELECT day, f FROM days JOIN usable ON f BETWEEN day AND day + INTERVAL 1 DAY
+),
+gaps AS (
+  SELECT * FROM (SELECT day, b AS gap_start, lead(b) OVER (PARTITION BY day ORDER BY b) AS gap_end FROM bounds) neighbours
+  WHERE gap_end IS NOT NULL AND NOT EXISTS (SELECT 1 FROM usable WHERE s <= gap_start AND f >= gap_end)
+)"""
+
+
+PERIOD_COVERAGE_GAPS = _with(*_BASE, _USABLE, _gaps("date_trunc('day', max(register_event_at))")) + """
+SELECT CAST(day AS DATE) AS day, gap_start, gap_end, epoch_us(gap_end - gap_start) / 3.6e9 AS gap_hours,
+       (SELECT count(*) FROM sessions WHERE register_event_at >= gap_start AND register_event_at < gap_end
+          AND NOT EXISTS (SELECT 1 FROM usable WHERE register_event_at BETWEEN s AND f)) AS registrations
+FROM gaps"""
+
+ORGANIZATION_DAILY_USAGE = _with(*_BASE, _USABLE, _gaps(AS_OF), f"""parts AS (
+  SELECT day, organization_id, data_id, greatest(register_event_at, day) AS lo,
+         least(coalesce(deregister_event_at, {AS_OF}), day + INTERVAL 1 DAY) AS hi
+  FROM sessions JOIN days ON register_event_at < day + INTERVAL 1 DAY AND coalesce(deregister_event_at, {AS_OF}) > day
+  WHERE data_id IS NOT NULL AND register_event_at < coalesce(deregister_event_at, {AS_OF})
+),
+lengths AS (
+  SELECT day, organization_id, data_id, epoch_us(hi - lo) AS registered,
+         coalesce((SELECT sum(epoch_us(least(hi, gap_end) - greatest(lo, gap_start))) FROM gaps g
+                   WHERE g.day = parts.day AND gap_end > lo AND gap_start < hi), 0) AS uncovered
+  FROM parts
+)""") + """SELECT CAST(day AS DATE) AS day, organization_id, count(DISTINCT data_id) AS vehicles,
+       CAST(sum(registered) AS DOUBLE) / 3.6e9 AS registered_hours, CAST(sum(registered - uncovered) AS DOUBLE) / 3.6e9 AS covered_hours
+FROM lengths GROUP BY 1, 2"""
+
+SESSION_DISTANCE = _with(*_BASE, """legs AS (
+  SELECT s.data_id, s.register_event_at AS a, s.deregister_event_at AS b,
+         radians(data_location_lat) AS lat, radians(data_location_lng) AS lng,
+         lag(radians(data_location_lat)) OVER w AS lat0, lag(radians(data_location_lng)) OVER w AS lng0
+  FROM (SELECT DISTINCT data_id, register_event_at, deregister_event_at FROM sessions) s
+  JOIN pings p ON p.data_id = s.data_id AND data_location_at BETWEEN register_event_at AND deregister_event_at
+  WHERE abs(data_location_lat) <= 90 AND abs(data_location_lng) <= 180 AND (data_location_lat <> 0 OR data_location_lng <> 0)
+  WINDOW w AS (PARTITION BY s.data_id, register_event_at, deregister_event_at
+               ORDER BY data_location_at, data_location_lat, data_location_lng)
+),
+sums AS (
+  SELECT data_id, a, b, count(*) AS pings, sum(CASE WHEN lat0 IS NULL THEN 0 ELSE 12742 * asin(least(1, sqrt(
+           sin((lat - lat0) / 2) ** 2 + cos(lat) * cos(lat0) * sin((lng - lng0) / 2) ** 2))) END) AS km
+  FROM legs GROUP BY 1, 2, 3
+)""") + """SELECT s.data_id, register_event_at, deregister_event_at, organization_id,
+       coalesce(pings, 0) AS pings, coalesce(km, 0) AS distance_km
+FROM sessions s LEFT JOIN sums ON s.data_id = sums.data_id AND register_event_at = a AND deregister_event_at = b
+WHERE register_event_at IS NOT NULL AND deregister_event_at IS NOT NULL"""
+
+VEHICLE_ORGANIZATION_HISTORY = _with(*_BASE, f"""owners AS (
+  SELECT data_id, register_event_at AS since, max(organization_id) AS owner FROM sessions
+  WHERE data_id IS NOT NULL AND register_event_at IS NOT NULL AND organization_id IS NOT NULL GROUP BY 1, 2
+),
+changes AS (
+  SELECT * FROM owners o WHERE owner IS DISTINCT FROM
+    (SELECT arg_max(owner, since) FROM owners earlier WHERE earlier.data_id = o.data_id AND earlier.since < o.since)
+)""") + f"""SELECT {_key('data_id')} AS vehicle_key, data_id AS vehicle_source_id, {_key('owner')} AS organization_key,
+       owner AS organization_source_id, since AS valid_from,
+       (SELECT min(since) FROM changes later WHERE later.data_id = c.data_id AND later.since > c.since) AS valid_to
+FROM changes c"""

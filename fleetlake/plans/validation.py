@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions import payload_variant
+
 # ISO-8601 date and time: 'T' or space, optional seconds and fraction, optional 'Z' or +hh:mm.
 ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
 
@@ -13,13 +15,6 @@ RULES = ["event_null", "on_null", "at_null", "bad_time", "bad_payload", "bad_num
 BLOCKING_RULES = ["bad_time", "bad_payload", "bad_number"]
 
 
-def lenient_payload(data: Column) -> Column:
-    """The payload as a VARIANT, or NULL when it is not valid JSON (never raises)."""
-    outer = F.try_parse_json(data)
-    inner = F.try_parse_json(F.try_variant_get(outer, "$", "string"))
-    return F.when(F.ltrim(data).startswith('"'), inner).otherwise(outer)
-
-
 def is_object(payload: Column) -> Column:
     return F.try_variant_get(payload, "$", "map<string,variant>").isNotNull()
 
@@ -39,7 +34,7 @@ def rule_flags(lake: DataFrame) -> DataFrame:
     def field(path: str) -> Column:
         return F.try_variant_get(p, path, "string")
 
-    with_p = lake.withColumn("_p", lenient_payload(F.col("data")))
+    with_p = lake.withColumn("_p", payload_variant("data", strict=False))
     obj = is_object(p)
     return with_p.select(
         "*",
@@ -72,7 +67,7 @@ def payload_field_inventory(lake: DataFrame) -> DataFrame:
 
     Payloads that are not JSON objects are skipped rather than failing.
     """
-    fields = F.try_variant_get(lenient_payload(F.col("data")), "$", "map<string,variant>")
+    fields = F.try_variant_get(payload_variant("data", strict=False), "$", "map<string,variant>")
     exploded = lake.select(F.lower("event").alias("event_kind"), F.explode(fields).alias("field", "value"))
     return exploded.groupBy("event_kind", "field").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.is_variant_null("value")).alias("null_values"))

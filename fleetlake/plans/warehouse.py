@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.plans import dimensions, facts, sessions as sess, staging
+from fleetlake.sources.lake import published_events, refresh_lake_table
 from fleetlake.sources.store import TableStore
 
 PARSED = "stg/vehicle_iot_data_parsed"
@@ -119,22 +120,44 @@ class Warehouse:
                 mark = self.store.mark(name, column)
                 self.store.append(name, facts.incremental_rows(build(), column, mark), cluster_by=column)
 
-    def refresh(self, lake: DataFrame, as_of: dt.datetime | str | None = None,
+    def build(self, name: str, lake: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+        """What a full refresh would write as table ``name``, from the stored tables that it depends on."""
+        if name == PARSED:
+            return staging.parse_events(lake)
+        events = self.read(PARSED)
+        builds = {
+            SESSIONS: lambda: sess.sessions(events),
+            DIM_VEHICLE: lambda: dimensions.dim_vehicle(events),
+            DIM_ORGANIZATION: lambda: dimensions.dim_organization(events),
+            DIM_OPERATING_PERIOD: lambda: dimensions.dim_operating_period(events),
+            FACT_REGISTRATION: lambda: facts.fact_registration(self.read(SESSIONS), self.read(DIM_OPERATING_PERIOD)),
+            FACT_DEREGISTRATION: lambda: facts.fact_deregistration(self.read(SESSIONS), self.read(DIM_OPERATING_PERIOD)),
+            FACT_VEHICLE_LOCATION: lambda: facts.fact_vehicle_location(
+                events, self.read(SESSIONS), self.read(DIM_OPERATING_PERIOD), as_of),
+        }
+        return builds[name]()
+
+    def refresh(self, lake: DataFrame | str, as_of: dt.datetime | str | None = None,
                 full_refresh: bool = True, sessions_mode: str = "convergent") -> None:
-        """Bring all eight tables up to date from ``lake``.
+        """Bring all eight tables up to date from ``lake`` and publish them in their layers.
 
+        ``lake`` is the lake's rows or the name of a published lake, whose newly
+        loaded dates are made visible first.
         ``as_of`` (the end of open sessions) is fixed once for the run; it
         defaults to the current time in UTC, like all event times.
         """
         if as_of is None:
             as_of = dt.datetime.now(dt.UTC).replace(microsecond=0, tzinfo=None)
+        if isinstance(lake, str):
+            refresh_lake_table(self.spark, lake)
+            lake = published_events(self.spark, lake)
         incremental = not full_refresh
         self.load_events(lake, incremental)
         self.load_sessions(incremental, sessions_mode)
         self.load_dimensions()
         self.load_facts(as_of, incremental)
         for name in ALL_TABLES:
-            self.store.publish(name, table_name(name))
+            self.store.publish(name)
 
     # -- reporting ---------------------------------------------------------
     def row_counts(self) -> DataFrame:

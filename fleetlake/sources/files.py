@@ -32,3 +32,9 @@ def move_over(spark: SparkSession, source: str, target: str) -> None:
     to = _at(spark, target)[1]
     if not fs.exists(to) and not fs.rename(where, to):
         raise OSError(f"can't move {source} to {target}")
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has written in this run."""
+    fs, where = _at(spark, folder)
+    fs.delete(where, True)

@@ -1,11 +1,15 @@
-"""The Parquet lake: one ``date=YYYY-MM-DD`` folder per landing date."""
+"""The Parquet lake: one ``date=YYYY-MM-DD`` folder per landing date, and its published table."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.schemas import ENVELOPE_COLUMNS, LAKE
+from fleetlake.session import new_run_dir
+from fleetlake.sources.files import exists
 
 
 def distribute_by_date(df: DataFrame, files_per_date: int = 1) -> DataFrame:
@@ -42,12 +46,53 @@ def read_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
     return spark.read.schema(LAKE).parquet(lake_dir)
 
 
-def lake_as_variant(lake: DataFrame) -> DataFrame:
-    """Each lake row as one semi-structured ``VALUE`` (schema-on-read view)."""
-    return lake.select(F.to_variant_object(F.struct(*lake.columns)).alias("VALUE"))
+def replace_dates(df: DataFrame, lake_dir: str, dates: Iterable[str], files_per_date: int = 1) -> None:
+    """Make ``df`` the whole content of the given dates' partitions; a date without rows becomes empty.
+
+    ``df`` may read the lake itself: its rows are first written to a folder of this run, and
+    partitions are replaced only once all their new files are complete.
+    """
+    spark = df.sparkSession
+    staged_dir = new_run_dir(spark, "lake-partitions")
+    write_partitions(df, staged_dir, files_per_date)
+    staged = read_lake(spark, staged_dir)
+    write_partitions(staged, lake_dir, files_per_date)
+    filled = {row["date"].isoformat() for row in staged.select("date").distinct().collect()}
+    for date in sorted(set(dates) - filled):
+        if exists(spark, f"{lake_dir}/date={date}"):
+            replace_partition(staged.limit(0), lake_dir, date)
+
+
+# -- the lake as a table -------------------------------------------------------
+
+def publish_lake(spark: SparkSession, lake_dir: str, name: str, layer: str = "raw") -> str:
+    """Publish the lake as ``layer.name``, a table of one semi-structured ``VALUE`` per record.
+
+    Every session of the same catalog can read it by that name.  Below it lies the partitioned
+    table ``layer.name_records`` over the lake's folder; both hold no data of their own.  Dates
+    loaded later appear after ``refresh_lake_table``.  Returns the full name.
+    """
+    table = f"{layer}.{name}"
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in LAKE)
+    members = ", ".join(f"'{column}', `{column}`" for column in ENVELOPE_COLUMNS)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    spark.sql(f"CREATE TABLE {table}_records ({columns}) USING parquet PARTITIONED BY (date) LOCATION '{lake_dir}'")
+    spark.sql(f"CREATE VIEW {table} AS SELECT to_variant_object(named_struct({members})) AS VALUE FROM {table}_records")
+    refresh_lake_table(spark, table)
+    return table
 
 
 def refresh_lake_table(spark: SparkSession, table: str) -> None:
-    """Make newly landed partitions of a catalog table visible to queries."""
-    spark.catalog.recoverPartitions(table)
-    spark.catalog.refreshTable(table)
+    """Make dates that were loaded or removed since the last refresh count in a published lake."""
+    spark.sql(f"MSCK REPAIR TABLE {table}_records SYNC PARTITIONS")
+    spark.catalog.refreshTable(f"{table}_records")
+
+
+def published_events(spark: SparkSession, table: str) -> DataFrame:
+    """The envelope fields of a published lake's records, NULL where a record lacks one."""
+    return spark.table(table).select(*[F.variant_get("VALUE", f"$.{column}", "string").alias(column) for column in ENVELOPE_COLUMNS])
+
+
+def published_json(spark: SparkSession, table: str) -> DataFrame:
+    """Each ``VALUE`` of a published lake as JSON text: fields in the lake's order, without those that are NULL."""
+    return published_events(spark, table).select(F.to_json(F.struct(*ENVELOPE_COLUMNS)).alias("VALUE"))

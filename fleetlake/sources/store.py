@@ -6,7 +6,8 @@ makes a snapshot visible.  A table is its latest committed ``base`` snapshot
 plus every committed ``delta`` snapshot numbered after it:
 
 * ``replace`` and ``upsert`` write a new base;
-* ``append`` writes a delta and never touches stored files.
+* ``append`` writes a delta and never touches stored files;
+* ``patch`` writes a delta that takes the place of some stored files, listed beside it.
 
 So a failed or stopped write leaves the table exactly as it was, and a plan
 that reads a table can safely produce that table's next version (overwriting
@@ -22,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators.filters import max_value
-from fleetlake.sources.files import exists, list_names
+from fleetlake.sources.files import exists, list_names, remove_folder
 
-_SNAPSHOT = re.compile(r"^(\d{8})-(base|delta)(?:-(.+))?$")
+_SNAPSHOT = re.compile(r"^(\d{8})-(base|delta|patch|replaced)(?:-(.+))?$")
 
 
 def cluster_by_time(df: DataFrame, column: str) -> DataFrame:
@@ -42,6 +43,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._written: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -57,7 +59,7 @@ class TableStore:
         found = []
         for entry in list_names(self.spark, folder):
             m = _SNAPSHOT.match(entry)
-            if m and exists(self.spark, f"{folder}/{entry}/_SUCCESS"):
+            if m and m.group(2) != "replaced" and exists(self.spark, f"{folder}/{entry}/_SUCCESS"):
                 found.append((int(m.group(1)), m.group(2), f"{folder}/{entry}"))
         return sorted(found)
 
@@ -75,7 +77,14 @@ class TableStore:
         paths = self._live_paths(name)
         if not paths:
             raise FileNotFoundError(f"table {name!r} has no committed snapshot under {self.root}")
-        return self.spark.read.parquet(*paths)
+        table = self.spark.read.parquet(*paths)
+        replaced = self._replaced_files(name)
+        return table.where(~F.col("_metadata.file_name").isin(replaced)) if replaced else table
+
+    def _replaced_files(self, name: str) -> list[str]:
+        """Names of live snapshots' files whose place a later patch has taken."""
+        lists = [f"{re.sub('-patch.*', '', path)}-replaced" for path in self._live_paths(name) if "-patch" in path.rsplit("/", 1)[-1]]
+        return sorted(row["value"] for row in self.spark.read.text(lists).collect()) if lists else []
 
     def _next_folder(self, name: str, kind: str, tag: str | None) -> str:
         folder = self.path(name)
@@ -91,7 +100,9 @@ class TableStore:
             # A delta past the high-water mark already covers a narrow time
             # range; sorting each file is enough and needs no sampling pass.
             df = df.sortWithinPartitions(cluster_by)
-        df.write.mode("errorifexists").parquet(self._next_folder(name, kind, tag))
+        folder = self._next_folder(name, kind, tag)
+        df.write.mode("errorifexists").parquet(folder)
+        self._written.add(folder)
 
     def replace(self, name: str, df: DataFrame, cluster_by: str | None = None, tag: str | None = None) -> None:
         """Rebuild the whole table from ``df``."""
@@ -101,6 +112,28 @@ class TableStore:
         """Add rows; creates the table on first use."""
         self._write(name, df, "delta" if self.exists(name) else "base", cluster_by, tag)
 
+    def patch(self, name: str, df: DataFrame, replaced_files: list[str], cluster_by: str | None = None) -> None:
+        """Put ``df`` in the place of some of the table's files; all others stay as they are.
+
+        The list of replaced files counts from the moment the new rows are complete.
+        """
+        folder = self._next_folder(name, "patch", None)
+        names = self.spark.createDataFrame([(file,) for file in replaced_files], "value string")
+        names.coalesce(1).write.mode("errorifexists").text(folder.replace("-patch", "-replaced"))
+        (cluster_by_time(df, cluster_by) if cluster_by else df).write.mode("errorifexists").parquet(folder)
+        self._written.add(folder)
+
+    def remove_old_versions(self, name: str) -> list[str]:
+        """Remove snapshots that later ones have replaced, as far as this object wrote them.
+
+        Returns the folders of all other replaced snapshots, which are left to their owner.
+        """
+        live = set(self._live_paths(name))
+        old = [path for _, _, path in self._snapshots(name) if path not in live]
+        for path in self._written.intersection(old):
+            remove_folder(self.spark, path)
+        return [path for path in old if path not in self._written]
+
     def upsert(self, name: str, delta: DataFrame, key: str, cluster_by: str | None = None,
                reject_repeated_keys: bool = False) -> None:
         """Replace rows whose ``key`` occurs in ``delta`` and insert the rest.
@@ -127,8 +160,16 @@ class TableStore:
             return None
         return max_value(self.read(name), column)
 
-    def publish(self, name: str, view_name: str | None = None) -> DataFrame:
-        """Expose the current table to SQL under ``view_name`` (default: its last path part)."""
-        df = self.read(name)
-        df.createOrReplaceTempView(view_name or name.split("/")[-1])
-        return df
+    def publish(self, name: str) -> str:
+        """Make the current table readable by name in all sessions of the catalog.
+
+        ``stg/events`` becomes the view ``stg.events``.  It shows the table as of now and has
+        to be published again after a change.
+        """
+        layer, view = name.split("/")
+        replaced = ", ".join(f"'{file}'" for file in self._replaced_files(name))
+        rest = f" WHERE _metadata.file_name NOT IN ({replaced})" if replaced else ""
+        parts = [f"SELECT * FROM parquet.`{path}`{rest}" for path in self._live_paths(name)]
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{view} AS {' UNION ALL '.join(parts)}")
+        return f"{layer}.{view}"

@@ -14,7 +14,8 @@ REPORTS = ["vehicle_daily_activity", "session_durations", "ping_lag_stats", "top
            "daily_registrations_by_organization", "unpaired_deregisters", "open_sessions",
            "organization_switches", "orphan_pings", "vehicle_last_location", "hourly_fleet_size",
            "overlapping_periods", "late_event_report", "duplicate_events", "missed_by_schedule",
-           "check_not_null"]
+           "check_not_null", "period_coverage_gaps", "organization_daily_usage", "session_distance",
+           "vehicle_organization_history"]
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])

@@ -78,6 +78,14 @@ def test_backfill_loads_each_date_into_its_partition(spark, landing, tmp_path):
     assert read_lake(spark, lake_dir).count() == 6
 
 
+def test_backfill_empties_dates_whose_files_became_empty(spark, landing, tmp_path):
+    lake_dir = str(tmp_path / "lake")
+    ingest.ingest_backfill(spark, landing, lake_dir, array_files=["2019-06-01-b.json"])
+    (tmp_path / "landing" / "2019-06-02-a.json").write_text("")
+    ingest.ingest_backfill(spark, landing, lake_dir, array_files=["2019-06-01-b.json"])
+    assert {str(r.date) for r in read_lake(spark, lake_dir).collect()} == {"2019-06-01"}
+
+
 def test_compaction_keeps_rows(spark, landing, tmp_path):
     lake_dir = str(tmp_path / "lake")
     ingest.ingest_backfill(spark, landing, lake_dir, array_files=["2019-06-01-b.json"])
