@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -197,13 +198,30 @@ def test_lead_outside_of_the_longest_part_stays(spark):
     assert _page_texts(spark, [(1, "http://h.example/1", page.format("They fly. " * 20))])[1].startswith("Kites\n\nA lead.\n\nThey fly.")
 
 
-def test_texts_that_all_pages_of_a_host_share_are_left_out(spark):
-    page = "<body><article><h1>Title {0}</h1><div class='x1'>Read by thousands.</div><p>Text {0}.</p>{1}<p>Write to us.</p></article></body>"
+def test_parts_that_all_pages_of_a_host_share_are_left_out(spark):
+    page = "<body><article><h1>Title {0}</h1><div class='x1'>Read by thousands.</div><p>Text {0}.</p>{1}<div class='x2'><h3>Us</h3><p>Write to us.</p></div></article></body>"
     pages = [(i, f"http://h.example/{i}", page.format(i, f"<p>More {i}.</p>" * (i % 3))) for i in range(9)]
     copies = [(i, f"http://copies.example/{i}", page.format(0, "")) for i in range(10, 15)]
     texts = _page_texts(spark, pages + copies)
     assert all(texts[i] == "\n\n".join([f"Title {i}", f"Text {i}.", *[f"More {i}."] * (i % 3)]) for i in range(9))
-    assert texts[10] == "Title 0\n\nRead by thousands.\n\nText 0.\n\nWrite to us."
+    assert texts[10] == "Title 0\n\nRead by thousands.\n\nText 0.\n\nUs\n\nWrite to us."
+
+
+@pytest.mark.parametrize("count", [2, 60])
+def test_recurring_headings_and_phrases_belong_to_the_article(spark, count):
+    page = "<body><article><h1>Cake {0}</h1><div><h2>Ingredients</h2></div><ul><li>{0} eggs</li><li>Salt</li></ul><h2>Method</h2><p>Stir {0} times.</p><p>Serve warm.</p></article></body>"
+    texts = _page_texts(spark, [(i, f"http://cakes.example/{i}", page.format(i)) for i in range(count)])
+    assert all(texts[i] == f"Cake {i}\n\nIngredients\n\n{i} eggs\n\nSalt\n\nMethod\n\nStir {i} times.\n\nServe warm." for i in range(count))
+
+
+def test_large_pages_of_varied_markup_are_aligned_in_seconds():
+    # Made-up pages of about a megabyte each.
+    rng = random.Random(6)
+    blocks = ["<p>a</p>", "<ul><li>b</li></ul>", "<h2>d</h2>", "<div class='{0}'><p>e</p></div>", "<table><tr><td>g</td></tr></table>"]
+    one, two = (page_markup("".join(rng.choice(blocks).format(rng.randrange(500)) for _ in range(45_000)))[0] for _ in range(2))
+    begun = time.perf_counter()
+    merge_wrappers(one, two)
+    assert time.perf_counter() - begun < 30
 
 
 def test_toxicity_on_held_out_documents(spark):
