@@ -38,13 +38,14 @@ def fit_likelihoods(labelled: DataFrame, text_col: str = "text", lang_col: str =
     """All languages of the labelled texts, and the log-likelihoods of letter groups in each.
 
     A language with more than ``fit_texts`` different texts is fitted on about that many of
-    them, one with fewer on all.  Copies of a text count once.
+    them, one with fewer on all.  Copies of a text count once.  Without labelled texts there
+    are no languages.
     """
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     known = known.withColumn("hash", F.xxhash64("text"))
     sizes = {r["lang"]: r["texts"] for r in known.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")).collect()}
     if not sizes:
-        raise ValueError("no text with a language to fit on")
+        return [], np.empty((0, _BUCKETS))
     # Hashes are spread evenly, so those below a share of their range belong to that share of the texts.
     below = {lang: int(2**63 * (2 * fit_texts / texts - 1)) for lang, texts in sizes.items() if texts > fit_texts}
     some = reduce(Column.__and__, [(F.col("lang") != lang) | (F.col("hash") < limit) for lang, limit in below.items()], F.lit(True))
@@ -76,8 +77,11 @@ def identify(texts: DataFrame, langs: list[str], likelihoods: np.ndarray) -> Dat
 
     The text is left out of the result.  Evidence that is missing counts for nothing: a row
     with neither text nor declared language gets the usual language of its host.  A row's own
-    text has no part in its host's shares.  Repeated rows get equal results.
+    text has no part in its host's shares.  Repeated rows get equal results.  Without any
+    languages to choose from, both columns are NULL; an empty table gives an empty result.
     """
+    if not langs:
+        return texts.drop("text").withColumns({"language": F.lit(None).cast("string"), "probability": F.lit(None).cast("double")})
     shared = texts.sparkSession.sparkContext.broadcast(likelihoods.T.astype(np.float32))
     others = [name for name in texts.columns if name != "text"]
     names = [f"_text{i}" for i in range(len(langs))]

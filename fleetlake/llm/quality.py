@@ -18,8 +18,8 @@ MAX_REPEATED_PERCENT = 30
 MARGINS = {"symbols_per_word": 0.3, "chars_per_word": 3.0, "same_word_twice": 0.25, "repeated_lines": 0.5}
 #: Quartile distances beyond the quartile that a document may lie.
 REACH = 6.0
-#: A source with fewer documents of a language is judged by the language's limits.
-MIN_GROUP = 200
+#: Documents of a source at which its own limits weigh as much as those of its language.
+EVEN_WEIGHT = 200
 #: Evenly spaced quantiles that stand for a source where all sources weigh alike.
 _RANKS = [(i + 0.5) / 64 for i in range(64)]
 
@@ -89,6 +89,7 @@ def learn_limits(measured: DataFrame, lang_col: str = "lang", source_col: str =
 
     Sketches are built where the rows lie and merged, so a source of any size costs one
     small sketch for each task.  A source's sketches merge again into its language's.
+    The more documents a source has, the more its own limits count beside its language's.
 
     Every source is also held to the limits of its language with all sources weighing alike.
     Else a large source that is mostly junk would set the limits that it is judged by.
@@ -108,8 +109,11 @@ def learn_limits(measured: DataFrame, lang_col: str = "lang", source_col: str =
         reach = F.greatest((high - low) * REACH, F.lit(MARGINS[name]))
         return low - reach, high + reach
 
+    own_weight = F.col("n") / (F.col("n") + EVEN_WEIGHT)
+
     def limits(name: str) -> Column:
-        low, high = usual(F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"all_{name}")), name)
+        sides = zip(usual(F.col(name), name), usual(F.col(f"all_{name}"), name), strict=True)
+        low, high = (of_source * own_weight + of_lang * (1 - own_weight) for of_source, of_lang in sides)
         alike_low, alike_high = usual(F.col(f"alike_{name}"), name)
         return F.struct(F.greatest(low, alike_low).alias("low"), F.least(high, alike_high).alias("high")).alias(name)
 

@@ -99,8 +99,8 @@ class ClassifierChain:
 
 def fit_chain(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], doc_id: str = "doc_id", text_col: str = "text", fit_rows: int = FIT_ROWS
-) -> ClassifierChain:
-    """Fit on the documents of at most ``fit_rows`` labels, chosen by the hash of their id."""
+) -> ClassifierChain | None:
+    """Fit on the documents of at most ``fit_rows`` labels, chosen by the hash of their id; None if there are none."""
     truth = F.array(*[F.col(c).cast("int") for c in categories]).alias("truth")
     complete = labels.where(" and ".join(f"`{c}` is not null" for c in [doc_id, *categories]))
     chosen = materialize(complete.select(F.col(doc_id).alias("doc"), truth).orderBy(F.xxhash64("doc"), "doc").limit(fit_rows))
@@ -114,17 +114,20 @@ def fit_chain(
     kind = texts.schema["doc"].dataType.simpleString()
     rows = texts.select("doc", "truth", "text").mapInArrow(run, f"doc {kind}, truth array<int>, words array<bigint>").toPandas().sort_values("doc")
     if rows.empty:
-        raise ValueError("no labelled document to fit on")
+        return None
     return ClassifierChain([np.asarray(words) for words in rows["words"]], np.array(rows["truth"].tolist()))
 
 
-def score_toxicity(docs: DataFrame, chain: ClassifierChain, categories: Sequence[str], doc_id: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, chain: ClassifierChain | None, categories: Sequence[str], doc_id: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The chance of each category for every row: ``doc_id, p_<category>...``.
 
     A missing text is scored like an empty one.  Repeated rows get equal scores; other
-    columns are ignored; an empty table gives an empty result.
+    columns are ignored; an empty table gives an empty result.  Without a fitted chain
+    nothing is known, and all chances are NULL.
     """
     names = [f"p_{c}" for c in categories]
+    if chain is None:
+        return docs.select(doc_id, *[F.lit(None).cast("double").alias(name) for name in names])
     shared = docs.sparkSession.sparkContext.broadcast(chain)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import different_documents
@@ -253,6 +254,16 @@ def test_language_from_text_declaration_and_host(spark):
     assert (found[60], found[61], found[62]) == ("en", "de", "de")
 
 
+def test_nothing_is_known_without_labels(spark):
+    texts = spark.createDataFrame([(1, "some text", None, "org", "a.org"), (2, None, "en", None, None)], "id int, text string, declared string, suffix string, host string")
+    unlabelled = spark.createDataFrame([("some text", None)], "text string, lang string")
+    assert [(r.id, r.language) for r in identify(texts, *fit_likelihoods(unlabelled)).orderBy("id").collect()] == [(1, None), (2, None)]
+    docs = texts.select(F.col("id").alias("doc_id"), "text")
+    chain = fit_chain(docs, spark.createDataFrame([], "doc_id int, toxic int"), ["toxic"])
+    assert [tuple(r) for r in score_toxicity(docs, chain, ["toxic"]).orderBy("doc_id").collect()] == [(1, None), (2, None)]
+    assert score_toxicity(docs.limit(0), chain, ["toxic"]).collect() == []
+
+
 def test_rare_languages_are_found_beside_many_copies(spark):
     # Made-up sentences; one of them has many copies.
     english, german = "the weather is fine and the birds are singing", "das wetter ist heute gut und die kinder spielen"
