@@ -17,6 +17,7 @@ from tests.scenario import GOLDEN, GOLDEN_AS_OF, event, lake, ping
 LATE = [
     event("register", "vehicle", "2019-06-01T06:30:00Z", "v3"),
     event("deregister", "vehicle", "2019-06-01T23:30:00Z", "v2"),
+    event("deregister", "vehicle", "2019-06-01T08:30:00Z", "v1"),
     event("register", "vehicle", None, "v4"),
     event("create", "operating_period", "2019-06-02T05:00:00Z", "p3", start="2019-06-01T00:00:00Z", finish="2019-06-01T07:00:00Z"),
     GOLDEN[3],
@@ -49,7 +50,8 @@ def test_repair_equals_a_full_build_and_keeps_right_files(spark, tmp_path):
     for name in ALL_TABLES:
         removed, added, rows = report[table_name(name)]
         assert rows == before[name] - removed + added
-    assert report["vehicle_iot_data_parsed"][1] == 3 and report["registration_events_grouped"][0] > 0
+    # v1's first session ends earlier than stored; those of v3 and v4 were missing.
+    assert report["vehicle_iot_data_parsed"][:2] == (0, 4) and report["registration_events_grouped"] == (1, 3, 5)
 
     stored = files_of(str(tmp_path / "wh"))
     again = counts(repair.repair_warehouse(wh, whole, GOLDEN_AS_OF))
