@@ -14,9 +14,9 @@ from __future__ import annotations
 import html
 import json
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
-from difflib import SequenceMatcher
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from hashlib import blake2b
 from itertools import chain, groupby
@@ -58,8 +58,6 @@ _GROUPS = ("(?", "(+", "(*")
 #: Stands for a text in a wrapper.
 SLOT = "#"
 _ROUNDS = 64
-#: Markups whose lengths multiply to more than this are aligned by their rarer tags alone, which takes linear time.
-_ALIGNED_CELLS = 1_000_000
 #: A text belongs to the template if at least so many different pages, and nine tenths of those with its slot, have it.
 _SHARED_PAGES = 3
 
@@ -189,9 +187,56 @@ def _grouped(body: tuple, *marks: str) -> tuple:
     return ("(*" if optional and repeated else "(?" if optional else "(+", *body) if optional or repeated else body[0]
 
 
-def _alignment(one: tuple, other: tuple) -> SequenceMatcher:
-    bodies = [_body(token) for token in one], [_body(token) for token in other]
-    return SequenceMatcher(None, *bodies, autojunk=len(one) * len(other) > _ALIGNED_CELLS)
+def matching_runs(one: Sequence, other: Sequence) -> list[tuple[int, int, int]]:
+    """Runs that two sequences have in common, in order: ``(place in one, place in other, length)``.
+
+    The longest common run comes first (the earliest of several), then the longest ones before and after it,
+    and so on, whatever the lengths of the sequences.  Runs are compared by numbers: those of a power of
+    two in length have one each, and any other run is told by its first and last such part.
+    """
+    numbers: dict = {}
+    named = [[numbers.setdefault(token, len(numbers)) for token in chain(one, other)]]
+
+    def runs(start: int, end: int, size: int) -> Iterable:
+        level = size.bit_length() - 1
+        while len(named) <= level:
+            pairs: dict = {}
+            half = 1 << len(named) - 1
+            named.append([pairs.setdefault(pair, len(pairs)) for pair in zip(named[-1], named[-1][half:], strict=False)])
+        last = end - size + 1
+        rest = size - (1 << level)
+        return zip(named[level][start:last], named[level][start + rest : last + rest], strict=True) if rest else named[level][start:last]
+
+    found = []
+    gaps = [(0, len(one), len(one), len(one) + len(other), len(one))]
+    while gaps:
+        start, end, other_start, other_end, most = gaps.pop()
+        most = min(most, end - start, other_end - other_start)
+        size = 0
+        while size < most:
+            middle = (size + most + 1) // 2
+            if set(runs(start, end, middle)).isdisjoint(runs(other_start, other_end, middle)):
+                most = middle - 1
+            else:
+                size = middle
+        if not size:
+            continue
+        places: dict = {}
+        for to, run in enumerate(runs(other_start, other_end, size), other_start):
+            places.setdefault(run, []).append(to)
+        for at, run in enumerate(runs(start, end, size), start):
+            there = places.get(run)
+            if at >= start and there and there[-1] >= other_start:
+                to = there[bisect_left(there, other_start)]
+                found.append((at, to - len(one), size))
+                gaps.append((start, at, other_start, to, size - 1))
+                start, other_start = at + size, to + size
+        gaps.append((start, end, other_start, other_end, size - 1))
+    return sorted(found)
+
+
+def _alignment(one: tuple, other: tuple) -> list[tuple[int, int, int]]:
+    return matching_runs([_body(token) for token in one], [_body(token) for token in other])
 
 
 def merge_wrappers(one: tuple, other: tuple) -> tuple:
@@ -216,12 +261,12 @@ def merge_wrappers(one: tuple, other: tuple) -> tuple:
                 if not merged or merged[-1] != group:
                     merged.append(group)
 
-    for what, i, j, k, m in _alignment(one, other).get_opcodes():
-        if what == "equal":
-            merged += [_grouped(_body(x), x[0], y[0]) for x, y in zip(one[i:j], other[k:m], strict=True)]
-        else:
-            optional(one[i:j])
-            optional(other[k:m])
+    i = k = 0
+    for at, to, size in [*_alignment(one, other), (len(one), len(other), 0)]:
+        optional(one[i:at])
+        optional(other[k:to])
+        i, k = at + size, to + size
+        merged += [_grouped(_body(x), x[0], y[0]) for x, y in zip(one[at:i], other[to:k], strict=True)]
     return tuple(merged)
 
 
@@ -319,7 +364,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def _aligned(wrapper: str, markup: tuple) -> list[int | None]:
     """For each token of a page's markup, its place in the wrapper, if it has one."""
     places: list[int | None] = [None] * len(markup)
-    for i, k, size in _alignment(_as_tuple(json.loads(wrapper)), markup).get_matching_blocks():
+    for i, k, size in _alignment(_as_tuple(json.loads(wrapper)), markup):
         places[k : k + size] = range(i, i + size)
     return places
 

@@ -8,6 +8,7 @@ import re
 import time
 import zlib
 from collections import Counter
+from difflib import SequenceMatcher
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import different_documents
 from fleetlake.llm.decontamination import contained_items
-from fleetlake.llm.html_extraction import extract_text, merge_wrappers, page_markup
+from fleetlake.llm.html_extraction import extract_text, matching_runs, merge_wrappers, page_markup
 from fleetlake.llm.language import fit_likelihoods, identify
 from fleetlake.llm.ngram_join import similar_documents
 from fleetlake.llm.packing import pack_documents, plan_sequences
@@ -215,6 +216,16 @@ def test_recurring_headings_and_phrases_belong_to_the_article(spark, count):
     assert all(texts[i] == f"Cake {i}\n\nIngredients\n\n{i} eggs\n\nSalt\n\nMethod\n\nStir {i} times.\n\nServe warm." for i in range(count))
 
 
+@pytest.mark.parametrize("kinds", [2, 12])
+@pytest.mark.parametrize("length", [0, 1, 5, 40, 1500])
+def test_short_and_long_markups_are_aligned_alike(length, kinds):
+    rng = random.Random(7)
+    one, other = ([rng.randrange(kinds) for _ in range(length)] for _ in range(2))
+    other[length // 4 : length // 2] = one[length // 3 : length // 2]
+    places = lambda runs: [(at + n, to + n) for at, to, size in runs for n in range(size)]
+    assert places(matching_runs(one, other)) == places(SequenceMatcher(None, one, other, autojunk=False).get_matching_blocks())
+
+
 def test_large_pages_of_varied_markup_are_aligned_in_seconds():
     # Made-up pages of about a megabyte each.
     rng = random.Random(6)
