@@ -12,7 +12,11 @@ up where it stopped: each table is brought up to date against its own mark.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +52,17 @@ def table_name(name: str) -> str:
     return name.split("/")[-1]
 
 
+def at_once(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run steps that don't depend on each other side by side, so that small jobs don't wait in line.
+
+    Returns when all have ended; the first one that failed raises its error.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()
+
+
 class Warehouse:
     """The staging and warehouse layers of one deployment, stored under ``root``."""
 
@@ -94,9 +109,10 @@ class Warehouse:
     def load_dimensions(self) -> None:
         """Rebuild the three dimensions from the whole staging table."""
         events = self.read(PARSED)
-        self.store.replace(DIM_VEHICLE, dimensions.dim_vehicle(events))
-        self.store.replace(DIM_ORGANIZATION, dimensions.dim_organization(events))
-        self.store.replace(DIM_OPERATING_PERIOD, dimensions.dim_operating_period(events))
+        at_once(self.spark,
+                lambda: self.store.replace(DIM_VEHICLE, dimensions.dim_vehicle(events)),
+                lambda: self.store.replace(DIM_ORGANIZATION, dimensions.dim_organization(events)),
+                lambda: self.store.replace(DIM_OPERATING_PERIOD, dimensions.dim_operating_period(events)))
 
     def load_facts(self, as_of: dt.datetime | str, incremental: bool) -> None:
         """Rebuild the facts, or append rows past each fact's own mark.
@@ -112,13 +128,16 @@ class Warehouse:
             FACT_DEREGISTRATION: lambda: facts.fact_deregistration(sessions_t, periods),
             FACT_VEHICLE_LOCATION: lambda: facts.fact_vehicle_location(events, sessions_t, periods, as_of),
         }
-        for name, build in built.items():
+
+        def load(name: str) -> None:
             column = TIME_COLUMNS[name]
             if not incremental or not self.store.exists(name):
-                self.store.replace(name, build(), cluster_by=column)
+                self.store.replace(name, built[name](), cluster_by=column)
             else:
                 mark = self.store.mark(name, column)
-                self.store.append(name, facts.incremental_rows(build(), column, mark), cluster_by=column)
+                self.store.append(name, facts.incremental_rows(built[name](), column, mark), cluster_by=column)
+
+        at_once(self.spark, *[partial(load, name) for name in built])
 
     def build(self, name: str, lake: DataFrame, as_of: dt.datetime | str) -> DataFrame:
         """What a full refresh would write as table ``name``, from the stored tables that it depends on."""
@@ -153,11 +172,9 @@ class Warehouse:
             lake = published_events(self.spark, lake)
         incremental = not full_refresh
         self.load_events(lake, incremental)
-        self.load_sessions(incremental, sessions_mode)
-        self.load_dimensions()
+        at_once(self.spark, lambda: self.load_sessions(incremental, sessions_mode), self.load_dimensions)
         self.load_facts(as_of, incremental)
-        for name in ALL_TABLES:
-            self.store.publish(name)
+        at_once(self.spark, *[partial(self.store.publish, name) for name in ALL_TABLES])
 
     # -- reporting ---------------------------------------------------------
     def row_counts(self) -> DataFrame:

@@ -21,6 +21,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlake.operators.filters import max_value
 from fleetlake.sources.files import exists, list_names, remove_folder
@@ -44,6 +45,8 @@ class TableStore:
         self.spark = spark
         self.root = root
         self._written: set[str] = set()
+        # Columns by base snapshot: files are opened once to learn them, not on every read.
+        self._columns: dict[str, StructType] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -77,7 +80,9 @@ class TableStore:
         paths = self._live_paths(name)
         if not paths:
             raise FileNotFoundError(f"table {name!r} has no committed snapshot under {self.root}")
-        table = self.spark.read.parquet(*paths)
+        if paths[0] not in self._columns:
+            self._columns[paths[0]] = self.spark.read.parquet(paths[0]).schema
+        table = self.spark.read.schema(self._columns[paths[0]]).parquet(*paths)
         replaced = self._replaced_files(name)
         return table.where(~F.col("_metadata.file_name").isin(replaced)) if replaced else table
 
@@ -103,6 +108,8 @@ class TableStore:
         folder = self._next_folder(name, kind, tag)
         df.write.mode("errorifexists").parquet(folder)
         self._written.add(folder)
+        if kind == "base":
+            self._columns[folder] = df.schema
 
     def replace(self, name: str, df: DataFrame, cluster_by: str | None = None, tag: str | None = None) -> None:
         """Rebuild the whole table from ``df``."""
@@ -169,7 +176,8 @@ class TableStore:
         layer, view = name.split("/")
         replaced = ", ".join(f"'{file}'" for file in self._replaced_files(name))
         rest = f" WHERE _metadata.file_name NOT IN ({replaced})" if replaced else ""
-        parts = [f"SELECT * FROM parquet.`{path}`{rest}" for path in self._live_paths(name)]
+        # One pattern for all snapshots: the work of publishing and of reading by name then doesn't grow with their number.
+        snapshots = ",".join(path.rsplit("/", 1)[-1] for path in self._live_paths(name))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{view} AS {' UNION ALL '.join(parts)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{view} AS SELECT * FROM parquet.`{self.path(name)}/{{{snapshots}}}`{rest}")
         return f"{layer}.{view}"
