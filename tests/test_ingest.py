@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.plans import ingest
-from fleetlake.sources.lake import read_lake
+from fleetlake.sources.lake import read_lake, write_partitions
 from fleetlake.sources.landing import parse_events, read_events
 
 LINES_FILE = [
@@ -95,6 +95,37 @@ def test_compaction_keeps_rows(spark, landing, tmp_path):
     assert before == after
 
 
+def stages_of(spark, group, action):
+    """The number of tasks of each stage that an action runs, by job."""
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    return [[tracker.getStageInfo(stage).numTasks for stage in tracker.getJobInfo(job).stageIds]
+            for job in sorted(tracker.getJobIdsForGroup(group))]
+
+
+@pytest.fixture()
+def dated_lake(spark, tmp_path):
+    """A lake of two dates and of rows without one, each date in several files."""
+    lake_dir = str(tmp_path / "dated")
+    rows = spark.range(60).selectExpr(
+        "'update' AS event", "'vehicle' AS `on`", "string(id) AS at", "string(null) AS data", "string(null) AS organization_id",
+        "CASE id % 3 WHEN 0 THEN DATE'2019-06-01' WHEN 1 THEN DATE'2019-06-02' END AS date")
+    write_partitions(rows, lake_dir, files_per_date=4)
+    return lake_dir
+
+
+def test_compaction_reads_each_date_where_it_is_written(spark, dated_lake, tmp_path):
+    before = sorted(map(tuple, read_lake(spark, dated_lake).collect()), key=str)
+    jobs = stages_of(spark, "compact", lambda: ingest.compact_lake(spark, dated_lake, str(tmp_path / "staging")))
+    assert jobs == [[3], [3]]
+    assert sorted(map(tuple, read_lake(spark, dated_lake).collect()), key=str) == before
+    assert [len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "dated").glob("date=*")] == [1, 1, 1]
+
+
 PAYLOADS = [
     '{"id":"v1"}', '"{\\"id\\":\\"v1\\"}"', '"a\\/b \\u00e9"', "null", "48.10", '{ "id" : "v,}1",  "at":[1, {"b":2.0}] }', "true", "{}",
     '{"id":"v1","diag":"' + "x" * 20_000 + '"}',
