@@ -78,7 +78,7 @@ def replace_dates(df: DataFrame, lake_dir: str, dates: Iterable[str], files_per_
     spark = df.sparkSession
     staged_dir = new_run_dir(spark, "lake-partitions")
     write_partitions(df, staged_dir, files_per_date)
-    write_partitions(read_lake(spark, staged_dir), lake_dir, files_per_date)
+    copy_dates(spark, staged_dir, lake_dir, files_per_date)
     filled = {name.removeprefix("date=") for name in list_names(spark, staged_dir)}
     for date in sorted(set(dates) - filled):
         if exists(spark, f"{lake_dir}/date={date}"):

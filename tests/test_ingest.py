@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.plans import ingest
-from fleetlake.sources.lake import read_lake, write_partitions
+from fleetlake.sources.lake import read_lake, replace_dates, write_partitions
 from fleetlake.sources.landing import parse_events, read_events
 
 LINES_FILE = [
@@ -126,6 +126,16 @@ def test_compaction_reads_each_date_where_it_is_written(spark, dated_lake, tmp_p
     assert [len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "dated").glob("date=*")] == [1, 1, 1]
 
 
+def test_replaced_dates_are_shuffled_once(spark, dated_lake):
+    kept = read_lake(spark, dated_lake).where("date = DATE'2019-06-01' AND at < '3'")
+    expected = sorted(r.at for r in kept.collect())
+    jobs = stages_of(spark, "replace", lambda: replace_dates(kept, dated_lake, ["2019-06-01", "2019-06-02"]))
+    assert jobs[2] == [1]
+    lake = read_lake(spark, dated_lake)
+    assert sorted(r.at for r in lake.where("date IS NOT NULL").collect()) == expected
+    assert lake.where("date IS NULL").count() == 20
+
+
 PAYLOADS = [
     '{"id":"v1"}', '"{\\"id\\":\\"v1\\"}"', '"a\\/b \\u00e9"', "null", "48.10", '{ "id" : "v,}1",  "at":[1, {"b":2.0}] }', "true", "{}",
     '{"id":"v1","diag":"' + "x" * 20_000 + '"}',
