@@ -136,6 +136,23 @@ def test_replaced_dates_are_shuffled_once(spark, dated_lake):
     assert lake.where("date IS NULL").count() == 20
 
 
+def test_many_files_are_looked_up_in_few_tasks(spark, tmp_path):
+    paths = [tmp_path / f"2019-06-01-{i}.json" for i in range(40)]
+    for path in paths:
+        path.write_text(LINES_FILE[0])
+    jobs = stages_of(spark, "look up", lambda: read_events(spark, [str(path) for path in paths]))
+    assert max(tasks for job in jobs for tasks in job) <= 32
+    assert read_events(spark, [str(path) for path in paths]).count() == 40
+
+
+def test_fields_are_read_alike_in_any_spelling():
+    plain = '{"event":"update","at":"2019-06-01T08:00:00Z","data":{"id":"v1"}}'
+    for text in (plain, plain.replace(":", " : ", 1), plain.replace("update", "\\u0075pdate"), plain.replace("{", "{ ", 1),
+                 '{"event":"register",' + plain[1:], plain[:-1] + ' }'):
+        assert [{k: v for k, v in event.items() if v is not None} for event in parse_events(text)] == [
+            {"event": "update", "at": "2019-06-01T08:00:00Z", "data": '{"id":"v1"}'}]
+
+
 PAYLOADS = [
     '{"id":"v1"}', '"{\\"id\\":\\"v1\\"}"', '"a\\/b \\u00e9"', "null", "48.10", '{ "id" : "v,}1",  "at":[1, {"b":2.0}] }', "true", "{}",
     '{"id":"v1","diag":"' + "x" * 20_000 + '"}',
