@@ -4,28 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions import payload_field, payload_variant
-from fleetlake.plans.warehouse import ALL_TABLES, TIME_COLUMNS, Warehouse, table_name
+from fleetlake.plans.warehouse import ALL_TABLES, ROW_KEY, TIME_COLUMNS, Warehouse, table_name, with_row_key
 from fleetlake.schemas import ENVELOPE_COLUMNS
 from fleetlake.session import new_run_dir
 from fleetlake.sources.lake import read_lake, replace_dates
 from fleetlake.sources.store import TableStore
 
-_KEY = ["_row_a", "_row_b"]
-
-
-def with_row_key(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Add 128 bits that are equal for rows equal in ``columns``, NULL equal to NULL.
-
-    Rows are compared by them, so that wide rows are never shuffled as a whole.
-    """
-    values: list[Column] = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
-    return df.withColumns({_KEY[0]: F.xxhash64(*values), _KEY[1]: F.xxhash64(F.lit(1), *reversed(values))})
-
-
 def _written(df: DataFrame, label: str) -> DataFrame:
     """The same rows, from a table of this run: each use then reads the same and nothing is computed twice."""
     store = TableStore(df.sparkSession, new_run_dir(df.sparkSession, label))
@@ -45,22 +33,22 @@ def repair_table(wh: Warehouse, name: str, built: DataFrame) -> tuple[int, int]:
     columns = stored.columns
     built = with_row_key(built.select(*columns), columns)
     held = with_row_key(stored.select("*", F.col("_metadata.file_name").alias("_file")), columns)
-    count = lambda df, ours: df.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("n")).select(
-        *_KEY, F.when(F.lit(ours), F.col("n")).otherwise(0).alias("have"), F.when(F.lit(ours), 0).otherwise(F.col("n")).alias("want"))
-    counts = count(held, True).unionByName(count(built, False)).groupBy(*_KEY).agg(F.sum("have").alias("have"), F.sum("want").alias("want"))
+    count = lambda df, ours: df.groupBy(*ROW_KEY).agg(F.count(F.lit(1)).alias("n")).select(
+        *ROW_KEY, F.when(F.lit(ours), F.col("n")).otherwise(0).alias("have"), F.when(F.lit(ours), 0).otherwise(F.col("n")).alias("want"))
+    counts = count(held, True).unionByName(count(built, False)).groupBy(*ROW_KEY).agg(F.sum("have").alias("have"), F.sum("want").alias("want"))
     differing = _written(counts.where("have != want"), "repair")
     sums = differing.agg(F.sum(F.greatest(F.col("have") - F.col("want"), F.lit(0))), F.sum(F.greatest(F.col("want") - F.col("have"), F.lit(0)))).first()
     removed, added = (int(n or 0) for n in sums)
     if not removed and not added:
         return 0, 0
 
-    number = F.row_number().over(Window.partitionBy(*_KEY).orderBy(F.lit(0)))
-    missing = built.join(differing.where("want > have"), _KEY).withColumn("_n", number).where("_n <= want - have").select(*columns)
+    number = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(F.lit(0)))
+    missing = built.join(differing.where("want > have"), ROW_KEY).withColumn("_n", number).where("_n <= want - have").select(*columns)
     surplus = differing.where("have > want")
-    files = [row["_file"] for row in held.join(surplus, _KEY, "left_semi").select("_file").distinct().collect()]
+    files = [row["_file"] for row in held.join(surplus, ROW_KEY, "left_semi").select("_file").distinct().collect()]
     touched = held.where(F.col("_file").isin(files))
-    right = touched.join(surplus, _KEY, "left_anti").select(*columns)
-    fewer = touched.join(surplus, _KEY).withColumn("_n", number).where("_n <= want").select(*columns)
+    right = touched.join(surplus, ROW_KEY, "left_anti").select(*columns)
+    fewer = touched.join(surplus, ROW_KEY).withColumn("_n", number).where("_n <= want").select(*columns)
     wh.store.patch(name, right.unionByName(fewer).unionByName(missing), files, TIME_COLUMNS.get(name))
     return removed, added
 
@@ -114,14 +102,14 @@ def deduplicate_lake(spark: SparkSession, lake_dir: str) -> None:
     without copies are never shuffled as a whole.
     """
     lake = with_row_key(read_lake(spark, lake_dir), ENVELOPE_COLUMNS)
-    by_date = lake.groupBy(*_KEY, "date").agg(F.count(F.lit(1)).alias("n"))
-    by_row = by_date.groupBy(*_KEY).agg(F.sum("n").alias("n"), F.min("date").alias("first"))
+    by_date = lake.groupBy(*ROW_KEY, "date").agg(F.count(F.lit(1)).alias("n"))
+    by_row = by_date.groupBy(*ROW_KEY).agg(F.sum("n").alias("n"), F.min("date").alias("first"))
     copied = _written(by_row.where("n > 1"), "copies")
-    losing = by_date.join(copied.select(*_KEY, "first"), _KEY).where("date > first OR n > 1").select("date").distinct()
+    losing = by_date.join(copied.select(*ROW_KEY, "first"), ROW_KEY).where("date > first OR n > 1").select("date").distinct()
     dates = [row["date"] for row in losing.collect()]
     if not dates:
         return
     touched = lake.where(F.col("date").isin(dates))
-    single = touched.join(copied, _KEY, "left_anti").select(*ENVELOPE_COLUMNS, "date")
-    kept = touched.join(copied.select(*_KEY, "first"), _KEY).where("date = first").select(*ENVELOPE_COLUMNS, "date").distinct()
+    single = touched.join(copied, ROW_KEY, "left_anti").select(*ENVELOPE_COLUMNS, "date")
+    kept = touched.join(copied.select(*ROW_KEY, "first"), ROW_KEY).where("date = first").select(*ENVELOPE_COLUMNS, "date").distinct()
     replace_dates(single.unionByName(kept), lake_dir, [date.isoformat() for date in dates])

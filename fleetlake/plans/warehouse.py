@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.plans import dimensions, facts, sessions as sess, staging
@@ -46,6 +46,9 @@ TIME_COLUMNS = {
 }
 INCREMENTAL_TABLES = list(TIME_COLUMNS)
 
+# The columns that ``with_row_key`` adds.
+ROW_KEY = ["_row_a", "_row_b"]
+
 
 def table_name(name: str) -> str:
     """The published name of a table: its path without the layer."""
@@ -200,16 +203,25 @@ class Warehouse:
         return out
 
 
+def with_row_key(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Add 128 bits that are equal for rows equal in ``columns``, NULL equal to NULL.
+
+    Rows are compared by them, so that wide rows are never shuffled as a whole.
+    """
+    values: list[Column] = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return df.withColumns({ROW_KEY[0]: F.xxhash64(*values), ROW_KEY[1]: F.xxhash64(F.lit(1), *reversed(values))})
+
+
 def compare_multisets(full: DataFrame, incremental: DataFrame, name: str) -> DataFrame:
     """One row: ``table_name, full_rows, incremental_rows, missing_rows, extra_rows``.
 
     Rows are compared on all columns with NULL equal to NULL, counting
-    repeats, in a single shuffle over both tables.
+    repeats, in a single shuffle of 128 bits a row over both tables.
     """
-    cols = full.columns
-    tagged = (full.select(*cols, F.lit(1).alias("_f"), F.lit(0).alias("_i"))
-              .unionByName(incremental.select(*cols, F.lit(0).alias("_f"), F.lit(1).alias("_i"))))
-    per_row = tagged.groupBy(*cols).agg(F.sum("_f").alias("f"), F.sum("_i").alias("i"))
+    keyed = [with_row_key(df, full.columns) for df in (full, incremental)]
+    tagged = (keyed[0].select(*ROW_KEY, F.lit(1).alias("_f"), F.lit(0).alias("_i"))
+              .unionByName(keyed[1].select(*ROW_KEY, F.lit(0).alias("_f"), F.lit(1).alias("_i"))))
+    per_row = tagged.groupBy(*ROW_KEY).agg(F.sum("_f").alias("f"), F.sum("_i").alias("i"))
     return per_row.agg(
         F.sum("f").cast("bigint").alias("full_rows"),
         F.sum("i").cast("bigint").alias("incremental_rows"),

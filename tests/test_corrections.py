@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from fleetlake.plans import dimensions, facts, repair, sessions as sess, staging, usage
-from fleetlake.plans.warehouse import ALL_TABLES, PARSED, Warehouse, table_name
+from fleetlake.plans.warehouse import ALL_TABLES, PARSED, Warehouse, compare_multisets, table_name
 from fleetlake.sources.lake import publish_lake, published_events, published_json, read_lake, refresh_lake_table, write_partitions
 from tests.scenario import GOLDEN, GOLDEN_AS_OF, event, lake, ping
 
@@ -142,3 +142,13 @@ def test_heatmap_cells_and_distinct_counts(spark):
     fact = facts.fact_vehicle_location(events, sess.sessions(events), dimensions.dim_operating_period(events), GOLDEN_AS_OF)
     got = [tuple(r)[1:] for r in usage.fleet_heatmap(fact).collect()]
     assert got == [(Decimal("48.29"), Decimal("-0.01"), 2, 3)]
+
+
+def test_tables_are_compared_without_shuffling_whole_rows(spark):
+    schema = "name string, other string, n double"
+    full = spark.createDataFrame([("a", None, 1.0), ("a", None, 1.0), (None, "a", 1.0), ("b", "b", None)], schema)
+    other = spark.createDataFrame([("a", None, 1.0), ("b", "b", None), ("b", "b", None), (None, None, None)], schema)
+    compared = compare_multisets(full, other, "t")
+    assert [tuple(row) for row in compared.collect()] == [("t", 4, 4, 2, 2)]
+    plan = compared._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_row_a" in plan and "hashpartitioning(name" not in plan
