@@ -12,7 +12,7 @@ from fleetlake.schemas import ENVELOPE_COLUMNS, LAKE
 from fleetlake.session import new_run_dir, setting
 from fleetlake.sources.files import exists, list_names
 
-# Payload text takes about a third less room with it than with Spark's default.
+# Payload text takes about half the room that it takes with Spark's default.
 COMPRESSION = "zstd"
 # Dates that one job copies: each is a branch of its plan.
 DATES_PER_JOB = 100
