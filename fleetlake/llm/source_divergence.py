@@ -39,33 +39,52 @@ _CELLS = 2_000_000
 def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each chunk in a (lang, source), the number of its documents, the first and the last."""
     for batch in text_slices(batches, _TEXT_BYTES):
+        # Counting takes several times the room of the texts, so each step lets go of what the one before needed.
         chunks = pc.ascii_split_whitespace(pc.ascii_lower(batch["text"]))
-        words = pc.list_flatten(chunks).dictionary_encode()
-        size = max(1, len(words.dictionary))
-        of_doc = pc.list_parent_indices(chunks).to_numpy().astype(np.int64) * size + words.indices.to_numpy()
-        pairs = pa.table({"pair": of_doc}).group_by("pair", use_threads=False).aggregate([([], "count_all")])
-        doc, chunk = np.divmod(pairs["pair"].to_numpy(), size)
+        of_doc = pc.list_parent_indices(chunks).to_numpy().astype(np.int64)
+        words = pc.list_flatten(chunks)
+        del chunks
+        words = words.dictionary_encode()
+        distinct = words.dictionary
+        size = max(1, len(distinct))
+        of_doc *= size
+        of_doc += words.indices.to_numpy()
+        del words
+        of_doc.sort()
+        starts = np.flatnonzero(np.diff(of_doc, prepend=-1))
+        times = np.diff(starts, append=len(of_doc))
+        doc, chunk = np.divmod(of_doc[starts], size)
+        del of_doc, starts
 
         groups = pa.table({"lang": batch["lang"], "source": batch["source"]})
         names = groups.group_by(["lang", "source"], use_threads=False).aggregate([])
         number = {name: i for i, name in enumerate(zip(names["lang"].to_pylist(), names["source"].to_pylist(), strict=True))}
         of_row = np.array([number[name] for name in zip(groups["lang"].to_pylist(), groups["source"].to_pylist(), strict=True)], np.int64)
 
-        rows = pa.table({"key": of_row[doc] * size + chunk, "n": pairs["count_all"], "doc": batch["row"].to_numpy()[doc]})
-        found = rows.group_by("key", use_threads=False).aggregate([("n", "sum"), ([], "count_all"), ("doc", "min"), ("doc", "max")])
-        group, chunk = np.divmod(found["key"].to_numpy(), size)
+        # Documents stay in their order, so that the first and the last of each chunk stand at its ends.
+        key = of_row[doc] * size + chunk
+        order = np.argsort(key, kind="stable")
+        key = key[order]
+        starts = np.flatnonzero(np.diff(key, prepend=-1))
+        docs = np.diff(starts, append=len(key))
+        group, chunk = np.divmod(key[starts], size)
+        times = np.add.reduceat(times[order], starts) if len(starts) else times
+        doc = batch["row"].to_numpy()[doc[order]]
+        del key, order
         out = pa.table(
             {
                 "lang": names["lang"].take(group),
                 "source": names["source"].take(group),
-                "chunk": words.dictionary.take(pa.array(chunk)) if len(chunk) else pa.array([], pa.string()),
-                "n": found["n_sum"],
-                "docs": found["count_all"],
-                "first": found["doc_min"],
-                "last": found["doc_max"],
+                "chunk": distinct.take(pa.array(chunk)) if len(chunk) else pa.array([], pa.string()),
+                "n": times,
+                "docs": docs,
+                "first": doc[starts],
+                "last": doc[starts + docs - 1],
             }
         )
-        yield from out.filter(pc.not_equal(out["chunk"], "")).combine_chunks().to_batches(max_chunksize=50_000)
+        del doc, chunk, group, times, docs, starts, distinct
+        for part in out.to_batches(max_chunksize=50_000):
+            yield part.filter(pc.not_equal(part["chunk"], ""))
 
 
 def _cut_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

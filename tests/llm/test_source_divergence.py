@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from fleetlake.llm.source_divergence import PARTS, TOP_TERMS, compare_sources
+from fleetlake.llm.source_divergence import PARTS, TOP_TERMS, _count_chunks, compare_sources
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, term string, n int"
 
@@ -63,3 +66,21 @@ def test_equals_plain_python(spark, partitions):
 
 def test_empty_table(spark):
     assert compare_sources(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_counting_takes_few_times_the_memory_of_the_texts():
+    random_words = np.random.default_rng(1).integers(1_000_000, 1_300_000, (2000, 600))
+    texts = [" ".join(map(str, words)) for words in random_words.tolist()]
+    names = [["en"] * len(texts), [f"s{i % 4}" for i in range(len(texts))], texts]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), *map(pa.array, names)], names=["row", "lang", "source", "text"])
+    before, pool = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(pool)
+    tracemalloc.start()
+    try:
+        occurrences = sum(sum(part["n"].to_pylist()) for part in _count_chunks(iter([batch])))
+        peak = pool.max_memory() + tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(before)
+    assert occurrences == random_words.size
+    assert peak < 17 * batch["text"].nbytes
