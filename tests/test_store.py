@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from threading import Barrier
 
 import pytest
@@ -42,3 +43,15 @@ def test_the_setting_for_open_dates_ends_with_the_write(spark):
         assert int(spark.conf.get(setting)) > 0
         1 / 0
     assert spark.conf.get(setting) == before
+
+
+def test_the_mark_of_written_rows_needs_no_job(spark, tmp_path):
+    store = TableStore(spark, f"file://{tmp_path}")
+    times = spark.sql("SELECT timestamp_ntz'2025-04-01 10:00:00.000007' AS at UNION ALL SELECT NULL")
+    store.replace("rows", times, cluster_by="at")
+    store.append("rows", times.where("at IS NULL"), cluster_by="at")
+    spark.sparkContext.setJobGroup("mark", "mark")
+    mark = store.mark("rows", "at")
+    spark.sparkContext.setJobGroup("other", "other")
+    assert mark == TableStore(spark, f"file://{tmp_path}").mark("rows", "at") == datetime(2025, 4, 1, 10, 0, 0, 7)
+    assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("mark")) == []
