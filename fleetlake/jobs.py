@@ -7,6 +7,8 @@ over the whole tables and returns its result as a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,15 @@ from fleetlake.sources.tables import landed_events_as_lake, read_source
 DEFAULT_AS_OF = "2025-05-10 00:00:00"
 
 
-def lake(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed event line in the lake's layout."""
-    return landed_events_as_lake(read_source(spark, tables_dir, "vehicle_events"))
+def lake(spark: SparkSession, tables_dir: str, until: dt.date | None = None) -> DataFrame:
+    """Every landed event line in the lake's layout, or those of files dated up to ``until``.
+
+    Files are told apart by their names as text, so that parts of the table without such files aren't read.
+    """
+    landed = read_source(spark, tables_dir, "vehicle_events")
+    if until is not None:
+        landed = landed.where(F.col("file_name") < (until + dt.timedelta(days=1)).isoformat())
+    return landed_events_as_lake(landed)
 
 
 def parsed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,17 +354,16 @@ def vehicle_period_presence(spark: SparkSession, tables_dir: str, as_of: str = D
     return reports.vehicle_period_presence(wh.read(FACT_VEHICLE_LOCATION), wh.read(DIM_VEHICLE))
 
 
-def _file_dates(lake_df: DataFrame) -> list[str]:
+def _file_dates(lake_df: DataFrame) -> list[dt.date]:
     """The lake's partition dates in order (one small distinct over the date column)."""
-    return [r["date"].isoformat() for r in lake_df.select("date").distinct().orderBy("date").collect()]
+    return [r["date"] for r in lake_df.select("date").distinct().orderBy("date").collect()]
 
 
 def sessions_daily_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions after replaying every file date: a build on day one, then one upsert a day."""
     wh = _warehouse(spark, "sessions_daily_replay")
-    whole = lake(spark, tables_dir)
-    for i, day in enumerate(_file_dates(whole)):
-        upto = whole.where(F.col("date") <= F.to_date(F.lit(day)))
+    for i, day in enumerate(_file_dates(lake(spark, tables_dir))):
+        upto = lake(spark, tables_dir, day)
         wh.load_events(upto, incremental=i > 0)
         wh.load_sessions(incremental=i > 0)
     return wh.read(SESSIONS)
@@ -365,9 +372,8 @@ def sessions_daily_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def warehouse_daily_replay(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Row counts after replaying every file date: a full build, then one incremental run a day."""
     wh = _warehouse(spark, "warehouse_daily_replay")
-    whole = lake(spark, tables_dir)
-    for i, day in enumerate(_file_dates(whole)):
-        wh.refresh(whole.where(F.col("date") <= F.to_date(F.lit(day))), as_of, full_refresh=i == 0)
+    for i, day in enumerate(_file_dates(lake(spark, tables_dir))):
+        wh.refresh(lake(spark, tables_dir, day), as_of, full_refresh=i == 0)
     return wh.row_counts()
 
 

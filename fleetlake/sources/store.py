@@ -18,6 +18,7 @@ assumed.  Snapshots may live on any file system that Spark can write to.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -111,12 +112,13 @@ class TableStore:
         return f"{folder}/{max(numbers, default=0) + 1:08d}-{kind}{suffix}"
 
     def _write(self, name: str, df: DataFrame, kind: str, cluster_by: str | None,
-               tag: str | None = None) -> None:
-        if cluster_by and kind == "base":
+               tag: str | None = None, dealt: bool = False) -> None:
+        if cluster_by and kind == "base" and not dealt:
             df = cluster_by_time(df, cluster_by)
         elif cluster_by:
             # A delta past the high-water mark already covers a narrow time
-            # range; sorting each file is enough and needs no sampling pass.
+            # range, and rows that an upsert keeps lie as they did; sorting each
+            # file is enough and needs no sampling pass.
             df = df.sortWithinPartitions(cluster_by)
         folder = self._next_folder(name, kind, tag)
         if cluster_by:
@@ -176,9 +178,16 @@ class TableStore:
             self.replace(name, delta, cluster_by)
             return
         stored = self.read(name)
-        keys = delta.select(key).distinct()
-        merged = stored.join(keys, key, "left_anti").select(*stored.columns).unionByName(delta)
-        self.replace(name, merged, cluster_by)
+        # The delta is needed twice and may come from large tables, so it is computed once.
+        changes = f"{self.path(name)}-changes-{uuid.uuid4().hex}"
+        try:
+            delta.write.parquet(changes)
+            delta = self.spark.read.schema(delta.schema).parquet(changes)
+            keys = delta.select(key).distinct()
+            merged = stored.join(keys, key, "left_anti").select(*stored.columns).unionByName(delta)
+            self._write(name, merged, "base", cluster_by, dealt=True)
+        finally:
+            remove_folder(self.spark, changes)
 
     def mark(self, name: str, column: str):
         """The high-water mark: largest non-NULL value of ``column``, None if empty or absent."""

@@ -218,3 +218,13 @@ def test_flagship_plan_has_no_cartesian_product_or_python(spark, capsys):
     assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_files_up_to_a_date_are_chosen_by_name_before_rows_are_read(spark, tmp_path):
+    names = ["2025-04-01T10.json", "2025-04-02.json", "2025-04-02T23.json", "2025-04-03.json"]
+    rows = [(name, i, "update", "vehicle", "2025-04-01T00:00:00Z", "{}", None) for i, name in enumerate(names)]
+    spark.createDataFrame(rows, "file_name string, line_no int, event string, on string, at string, data string, organization_id string") \
+        .write.parquet(f"{tmp_path}/vehicle_events.parquet")
+    early = jobs.lake(spark, str(tmp_path), until=dt.date(2025, 4, 2))
+    assert sorted(str(row.date) for row in early.collect()) == ["2025-04-01", "2025-04-02", "2025-04-02"]
+    assert "LessThan(file_name,2025-04-03)" in early._jdf.queryExecution().executedPlan().toString()

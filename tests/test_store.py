@@ -55,3 +55,21 @@ def test_the_mark_of_written_rows_needs_no_job(spark, tmp_path):
     spark.sparkContext.setJobGroup("other", "other")
     assert mark == TableStore(spark, f"file://{tmp_path}").mark("rows", "at") == datetime(2025, 4, 1, 10, 0, 0, 7)
     assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("mark")) == []
+
+
+def test_the_delta_of_an_upsert_is_computed_once(spark, tmp_path):
+    store = TableStore(spark, f"file://{tmp_path}")
+    store.replace("rows", spark.range(6).selectExpr("id", "'old' AS state"), cluster_by="id")
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    delta = spark.sql("SELECT * FROM VALUES (4L, 'new'), (5L, 'new'), (5L, 'new'), (6L, 'new') AS t(id, state)").mapInArrow(count, "id bigint, state string")
+    store.upsert("rows", delta, "id", cluster_by="id")
+    assert sorted(map(tuple, store.read("rows").collect())) == [(0, "old"), (1, "old"), (2, "old"), (3, "old"),
+                                                                (4, "new"), (5, "new"), (5, "new"), (6, "new")]
+    assert computed.value == 4
+    assert [path.name for path in tmp_path.iterdir()] == ["rows"]
